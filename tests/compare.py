@@ -61,18 +61,30 @@ def _close(a, b, tol):
     return a == b
 
 
-def assert_same_rows(df, sql: str, tables_dir: str, ordered: bool = False, tol: float = 1e-6,
+def _rows(sql, tables_dir, keep):
+    cols, rows = duckdb_rows(sql, tables_dir)
+    idx = [cols.index(c) for c in keep]
+    return cols, [tuple(_norm(r[i]) for i in idx) for r in rows]
+
+
+def assert_same_rows(df, sql: str, tables_dir: str, ordered: bool = False, tol: float = 1e-9,
                      ignore: tuple[str, ...] = ()) -> None:
-    """Assert the DataFrame equals the DuckDB result as a multiset (or in order)."""
-    cols, expected = duckdb_rows(sql, tables_dir)
+    """Assert the DataFrame equals the DuckDB result as a multiset (or in order).
+
+    Statements round with a ``+ 1e-9`` nudge; a value within 1e-9 of a rounding
+    tie may round either way, so the statement is also run with ``- 1e-9`` and
+    each value may match either result.
+    """
+    cols, _ = duckdb_rows(sql, tables_dir)
     keep = [c for c in cols if c not in ignore]
-    assert [c for c in df.columns if c not in ignore] == keep or sorted(
-        c for c in df.columns if c not in ignore) == sorted(keep), (df.columns, cols)
+    got_cols = [c for c in df.columns if c not in ignore]
+    assert sorted(got_cols) == sorted(keep), (df.columns, cols)
     got = [tuple(_norm(r[c]) for c in keep) for r in df.select(*keep).collect()]
-    idx = [cols.index(c) for c in keep]
-    exp = [tuple(_norm(r[i]) for i in idx) for r in expected]
-    assert len(got) == len(exp), (len(got), len(exp))
+    _, up = _rows(sql, tables_dir, keep)
+    _, down = _rows(sql.replace("+ 1e-9", "- 1e-9"), tables_dir, keep)
+    assert len(got) == len(up), (len(got), len(up))
     if not ordered:
-        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
-    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e, tol)]
+        got, up, down = (sorted(x, key=_key) for x in (got, up, down))
+    bad = [(g, e) for g, e, f in zip(got, up, down)
+           if not all(_close(a, b, tol) or _close(a, c, tol) for a, b, c in zip(g, e, f))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:2]}"

@@ -84,12 +84,16 @@ def publish_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*[F.asc_nulls_last(c) for c in order_by])
-    one.write.mode("overwrite").option("header", "true").csv(path)
+    (one.write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def read_published_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV written by :func:`publish_csv` back with its schema, in file order."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return (spark.read.schema(schema).option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("multiLine", "true").csv(path))
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
