@@ -25,17 +25,21 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
     return large.join(small, on, how)
 
 
-def sequential_index(df: DataFrame, order_by: Sequence[str], name: str, partitions: int = 64) -> DataFrame:
-    """Add a contiguous 0-based index in ``order_by`` order, without a global window.
-
-    Rows are range-partitioned and sorted; each row's position inside its
-    partition comes from ``monotonically_increasing_id`` and each partition's
-    offset from a table of partition sizes (one row per partition). The
-    range-partitioned input is checkpointed first so both uses see the same
-    partitioning.
+def sequential_index(df: DataFrame, order_by: Sequence[str] | None, name: str,
+                     partitions: int = 64) -> DataFrame:
+    """Add a contiguous 0-based index, without a global window.
+
+    With ``order_by`` rows are range-partitioned and sorted first, so the index
+    follows that order; without it the index follows the current partitions
+    (any order, but each row gets exactly one index). Each row's position in
+    its partition comes from ``monotonically_increasing_id`` and each
+    partition's offset from a table of partition sizes (one row per
+    partition). The input is checkpointed first so both uses see the same rows
+    in the same partitions.
     """
-    ranged = (df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
-              .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
+    if order_by:
+        df = df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
+    ranged = df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
