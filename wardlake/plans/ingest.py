@@ -149,17 +149,20 @@ def batch_numbers(aligned: DataFrame, batch_size: int = BATCH_SIZE, first_batch:
                      + F.lit(first_batch)).cast("bigint")).drop("_offset")
 
 
-def csv_to_bronze(spark: SparkSession, records: DataFrame, prefix: str,
-                  source_name: str = DEFAULT_SOURCE_NAME, simulation_type: str = DEFAULT_SIMULATION_TYPE,
-                  now: datetime | None = None, first_batch: int = 1) -> DataFrame:
-    """Turn raw CSV records into bronze events and land them under ``prefix``.
+ENVELOPE_ORDER = ("source_dataset", "simulation_type", "batch_id", "cycle", "csv_row_number",
+                  "sim_patient_id", "ingestion_time")
+
+
+def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
+               simulation_type: str = DEFAULT_SIMULATION_TYPE, now: datetime | None = None,
+               first_batch: int = 1) -> DataFrame:
+    """Bronze events, one per data record of raw CSV ``records``.
 
     Each column of each file is typed from its cleaned values; a column typed
     differently by different files takes the common type (integers and
-    decimals make double, other mixes text). Events carry the source columns,
-    ``csv_row_number``, a pseudonymous ``sim_patient_id`` and provenance, and
-    land as NDJSON batches of 25 under the hourly folder of the run time.
-    Returns the events as landed.
+    decimals make double, other mixes text). Events carry the envelope
+    (provenance, ``csv_row_number``, a pseudonymous ``sim_patient_id``) and
+    then the source columns; batches of 25 are numbered from ``first_batch``.
     """
     header_rows = ingest.headers(records)
     aligned = ingest.aligned_records(records, header_rows)
@@ -183,12 +186,20 @@ def csv_to_bronze(spark: SparkSession, records: DataFrame, prefix: str,
         name: _typed(ingest.lookup(F.col("column_names"), F.col("cells"), name), dtype)
         for name, dtype in sorted(column_types.items()) if name not in envelope
     }
-    order = ["source_dataset", "simulation_type", "batch_id", "cycle", "csv_row_number",
-             "sim_patient_id", "ingestion_time"]
-    events = numbered.select(*[envelope[c].alias(c) for c in order],
-                             *[col.alias(name) for name, col in source.items()])
+    return numbered.select(*[envelope[c].alias(c) for c in ENVELOPE_ORDER],
+                           *[col.alias(name) for name, col in source.items()])
+
+
+def csv_to_bronze(spark: SparkSession, records: DataFrame, prefix: str,
+                  source_name: str = DEFAULT_SOURCE_NAME, simulation_type: str = DEFAULT_SIMULATION_TYPE,
+                  now: datetime | None = None, first_batch: int = 1) -> DataFrame:
+    """Turn raw CSV records into bronze events, land them under ``prefix``, return them as landed.
+
+    Events land as NDJSON batches of 25 under the hourly folder of the run time.
+    """
+    events = csv_events(records, source_name, simulation_type, now, first_batch)
     land_batches(events, prefix)
-    return json_scan(spark, prefix, columns=order + list(source))
+    return json_scan(spark, prefix, columns=events.columns)
 
 
 def csv_to_bronze_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
