@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.session import cut_lineage
+
 # Largest small side (rows) that is broadcast without a shuffle of the large side.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -40,7 +42,7 @@ def sequential_index(df: DataFrame, order_by: Sequence[str] | None, name: str,
     if order_by:
         df = df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
     ranged = df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    ranged = ranged.checkpoint()
+    ranged = cut_lineage(ranged)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

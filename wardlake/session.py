@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the pipeline is written for: UTC wall clock (event times
 # are UTC), adaptive execution for runtime coalescing and skew handling.
@@ -22,7 +22,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -71,3 +70,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where a result is read several times or its plan has grown large; the
+    reliable checkpoint survives the loss of executors.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -28,7 +28,7 @@ class Registration:
     data_format: str
     partition_columns: list[str]
     schema_changed: bool
-    removed_partitions: DataFrame | None
+    removed_partitions: list[str]
 
 
 def _quote(name: str) -> str:
@@ -67,19 +67,21 @@ def register_table(spark: SparkSession, name: str, path: str, data_format: str,
         schema_changed = [(f.name, f.dataType) for f in old.fields] != [
             (f.name, f.dataType) for f in schema.fields]
         if partition_columns:
-            previous = spark.sql(f"SHOW PARTITIONS {_quote(name)}")
+            # Partition specs are catalog metadata; keep the old list to compare.
+            previous = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
         spark.sql(f"DROP TABLE {_quote(name)}")
     parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_columns)})" if partition_columns else ""
     spark.sql(f"CREATE TABLE {_quote(name)} ({_ddl(schema)}) USING {data_format}{parts} "
               f"LOCATION '{path}'")
-    removed = None
+    removed: list[str] = []
     if partition_columns:
         spark.catalog.recoverPartitions(name)
         if previous is not None:
-            removed = previous.subtract(spark.sql(f"SHOW PARTITIONS {_quote(name)}"))
-            if removed.take(1):
-                log.warning("table %s lost partitions since its last registration: %s",
-                            name, [r[0] for r in removed.take(20)])
+            current = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+            removed = sorted(previous - current)
+            if removed:
+                log.warning("table %s lost %d partitions since its last registration, e.g. %s",
+                            name, len(removed), removed[:20])
     return Registration(name, path, data_format, list(partition_columns), schema_changed, removed)
 
 
