@@ -199,7 +199,7 @@ def csv_to_bronze(spark: SparkSession, records: DataFrame, prefix: str,
     """
     events = csv_events(records, source_name, simulation_type, now, first_batch)
     land_batches(events, prefix)
-    return json_scan(spark, prefix, columns=events.columns)
+    return json_scan(spark, prefix, schema=events.schema)
 
 
 def csv_to_bronze_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

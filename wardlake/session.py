@@ -49,16 +49,16 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for written layers, checkpoints and stream progress.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    when neither is set, create a local folder and install it as the checkpoint
-    directory so later calls in the same session agree.
+    only when neither is set is a local folder created. The context's
+    checkpoint directory is installed from the same folder when it is missing,
+    so ``checkpoint()`` works in every session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="wardlake-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
