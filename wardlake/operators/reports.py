@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.casts import round_half_up
 from wardlake.operators.gold import average_columns, flag_count_columns, outcome_flags, rate_columns
 from wardlake.schemas import AVERAGE_COLUMNS, DASHBOARD_KEYS, DASHBOARD_VITALS, FEATURE_KEYS, FLAG_NAMES
-
-
-def ordered(df: DataFrame, keys) -> DataFrame:
-    """Sort ascending by ``keys`` with NULLs last."""
-    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+from wardlake.session import cut_lineage
 
 
 def dashboard_metrics(gold: DataFrame) -> DataFrame:
@@ -114,6 +110,9 @@ def department_risk_ranking(silver: DataFrame) -> DataFrame:
         "department", "admission_type", "total_records",
         "deterioration_next_12h_count", "abnormal_vitals_count",
         "deterioration_next_12h_rate", "abnormal_vitals_rate")
+    # One row per department and admission type: materialise it once so the
+    # rank table and the ranked rows do not each rescan silver.
+    summary = cut_lineage(summary)
     ranked = competition_rank_desc(summary, "deterioration_next_12h_rate", "deterioration_rank")
     return ranked.orderBy(F.asc("deterioration_rank"), F.asc_nulls_last("department"),
                           F.asc_nulls_last("admission_type"))
