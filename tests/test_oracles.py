@@ -21,6 +21,8 @@ CASES = [
     (reports.department_risk_ranking, reports.DEPARTMENT_RISK_RANKING_SQL, True, ()),
     (reports.layer_row_counts, reports.LAYER_ROW_COUNTS_SQL, False, ()),
     (reports.ingest_batch_audit, reports.INGEST_BATCH_AUDIT_SQL, True, ()),
+    (reports.late_landing_report, reports.LATE_LANDING_REPORT_SQL, False, ()),
+    (reports.sentinel_vitals_report, reports.SENTINEL_VITALS_REPORT_SQL, False, ()),
     (layers.silver_to_gold_exact, layers.SILVER_TO_GOLD_EXACT_SQL, False, ("gold_processed_at",)),
     (layers.dashboard_export, layers.DASHBOARD_EXPORT_SQL, True, ()),
     (layers.forecast_dataset_export, layers.FORECAST_DATASET_EXPORT_SQL, True, ()),

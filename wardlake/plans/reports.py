@@ -214,3 +214,88 @@ SELECT batch_id, events, landing_files, last_ingestion_time,
     AS running_total
 FROM per_batch ORDER BY batch_id
 """
+
+
+# Landing folder of a landed file: .../year=YYYY/month=MM/day=DD/hour=HH/...
+_LANDING_DAY = r"year=(\d{4})/month=(\d{2})/day=(\d{2})"
+
+
+def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day and department: how many landed events belong to earlier days.
+
+    Late events make the incremental refresh rebuild old gold dates; this
+    report shows how much of each day's landing is late and by how many days.
+    The landing day comes from the landed file's folder; events without a
+    parseable event time count as landed but not as dated.
+    """
+    bronze = bronze_events(spark, tables_dir)
+    landing_day = F.make_date(*[F.regexp_extract("landing_file", _LANDING_DAY, i).cast("int") for i in (1, 2, 3)])
+    days_late = F.datediff(landing_day, parse_event_date("event_time"))
+    return bronze.select(landing_day.alias("landing_date"), "department", days_late.alias("_late")).groupBy(
+        "landing_date", "department").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("_late").alias("dated_events"),
+        F.count_if(F.col("_late") >= 1).alias("late_events"),
+        F.max("_late").alias("max_days_late"),
+    ).withColumn("late_share", F.round(F.col("late_events") / F.col("dated_events"), 4))
+
+
+LATE_LANDING_REPORT_SQL = r"""
+WITH landed AS (
+  SELECT make_date(CAST(regexp_extract(landing_file, 'year=(\d{4})', 1) AS INTEGER),
+                   CAST(regexp_extract(landing_file, 'month=(\d{2})', 1) AS INTEGER),
+                   CAST(regexp_extract(landing_file, 'day=(\d{2})', 1) AS INTEGER)) AS landing_date,
+    department,
+    CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+         THEN CAST(TRY_CAST(replace(event_time, 'Z', '') AS TIMESTAMP) AS DATE) END AS event_date
+  FROM bronze_events
+), lateness AS (
+  SELECT landing_date, department, date_diff('day', event_date, landing_date) AS late FROM landed
+)
+SELECT landing_date, department, count(*) AS events, count(late) AS dated_events,
+  count(*) FILTER (WHERE late >= 1) AS late_events, CAST(max(late) AS INTEGER) AS max_days_late,
+  round(count(*) FILTER (WHERE late >= 1) / count(late) + 1e-9, 4) AS late_share
+FROM lateness GROUP BY landing_date, department
+"""
+
+# Values devices report instead of a measurement (heart rate 999, SpO2 -1,
+# temperature 0); the abnormal-vitals rule compares them like real values.
+HEART_RATE_SENTINEL = 999.0
+SPO2_SENTINEL = -1.0
+TEMPERATURE_SENTINEL = 0.0
+
+
+def sentinel_vitals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date and device: silver rows carrying device sentinel vitals.
+
+    ``sentinel_only_alerts`` counts rows flagged abnormal only because of a
+    sentinel: with the sentinels read as missing, no threshold is crossed.
+    """
+    silver = silver_rows(spark, tables_dir)
+    hr = F.col("heart_rate") == HEART_RATE_SENTINEL
+    spo2 = F.col("spo2_pct") == SPO2_SENTINEL
+    temp = F.col("temperature_c") == TEMPERATURE_SENTINEL
+    without = abnormal_vitals_flag(
+        F.when(~hr, F.col("heart_rate")), "respiratory_rate", F.when(~spo2, F.col("spo2_pct")),
+        F.when(~temp, F.col("temperature_c")), "systolic_bp")
+    return silver.groupBy("event_date", "sim_device_id").agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_if(hr).alias("heart_rate_sentinels"),
+        F.count_if(spo2).alias("spo2_sentinels"),
+        F.count_if(temp).alias("temperature_sentinels"),
+        F.count_if((F.col("abnormal_vitals_flag") == 1) & (without == 0)).alias("sentinel_only_alerts"))
+
+
+SENTINEL_VITALS_REPORT_SQL = SILVER_SQL + """
+SELECT event_date, sim_device_id, count(*) AS total_records,
+  count(*) FILTER (WHERE heart_rate = 999) AS heart_rate_sentinels,
+  count(*) FILTER (WHERE spo2_pct = -1) AS spo2_sentinels,
+  count(*) FILTER (WHERE temperature_c = 0) AS temperature_sentinels,
+  count(*) FILTER (WHERE abnormal_vitals_flag = 1 AND NOT coalesce(
+      (CASE WHEN heart_rate = 999 THEN NULL ELSE heart_rate END) > 120
+      OR respiratory_rate > 24
+      OR (CASE WHEN spo2_pct = -1 THEN NULL ELSE spo2_pct END) < 92
+      OR (CASE WHEN temperature_c = 0 THEN NULL ELSE temperature_c END) > 38.0
+      OR systolic_bp < 90, FALSE)) AS sentinel_only_alerts
+FROM silver_dated GROUP BY event_date, sim_device_id
+"""
