@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,9 +36,10 @@ LEDGER_SCHEMA = T.StructType([
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """Ledger rows written so far; empty before the first micro-batch lands."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).option("basePath", ledger_path).parquet(ledger_path)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
