@@ -65,3 +65,24 @@ def test_stream_audit_equals_batch_audit(spark, tmp_path):
     got = audit.ingest_audit(spark, str(tmp_path / "parts")).collect()
     want = ingest_batch_audit(bronze_events(spark, tables)).collect()
     assert got == want
+
+
+def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    events = bronze_events(spark, tables)
+    batch = events.drop("landing_file")
+    paths = layers.RefreshPaths(str(tmp_path / "silver"), str(tmp_path / "gold"))
+    handler = layers.LayerRefresh(paths)
+    handler(batch, 0)
+    once = layers.read_gold(spark, paths.gold).drop("gold_processed_at").collect()
+    handler(batch, 0)  # the same micro-batch again, as after a failure before its commit
+    twice = layers.read_gold(spark, paths.gold).drop("gold_processed_at").collect()
+    assert sorted(once, key=str) == sorted(twice, key=str)
+    silver_rows_written = spark.read.parquet(paths.silver).count()
+    assert silver_rows_written == silver_rows(spark, tables).count()
+
+    parts = str(tmp_path / "parts")
+    audit_handler = audit.AuditParts(parts)
+    audit_handler(events, 3)
+    audit_handler(events, 3)
+    assert audit.ingest_audit(spark, parts).collect() == ingest_batch_audit(events).collect()
