@@ -50,7 +50,7 @@ def _int_text(col: str) -> str:
 
 
 # DuckDB definition of silver over the bronze_events table, used as the
-# reference the Spark silver step is tested against. Other report queries
+# independent statement the Spark silver step is tested against. Other report queries
 # start from this common table expression.
 SILVER_SQL = f"""
 WITH silver AS (
