@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.casts import strip_spaces
-from wardlake.operators.joins import join_small
+from wardlake.operators.joins import join_small, spread
 
 # Split on commas that are followed by an even number of double quotes, i.e.
 # commas outside quoted cells (RFC 4180).
@@ -104,7 +104,7 @@ def aligned_records(records: DataFrame, header_rows: DataFrame | None = None) ->
     the record is short, surplus cells dropped.
     """
     header_rows = header_rows if header_rows is not None else headers(records)
-    data = records.filter(F.col("record_no") >= 1).select(
+    data = spread(records.filter(F.col("record_no") >= 1)).select(
         "file_name", "record_no", split_cells(F.col("record")).alias("_cells"))
     joined = join_small(data, header_arrays(header_rows), "file_name")
     cells = F.transform(F.col("column_names"), lambda _, i: F.try_element_at(F.col("_cells"), i + 1))

@@ -49,3 +49,16 @@ def sequential_index(df: DataFrame, order_by: Sequence[str] | None, name: str,
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     out = ranged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + local)
     return out.drop("_pid", "_mid", "_offset")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least as many partitions as the session's cores.
+
+    Large inputs already arrive in many splits and are returned unchanged; an
+    input in fewer splits than cores (a few small files) is spread round-robin,
+    so parsing does not run in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,14 +131,17 @@ def _typed(value: Column, dtype: str) -> Column:
             .otherwise(value))
 
 
-def batch_numbers(aligned: DataFrame, batch_size: int = BATCH_SIZE, first_batch: int = 1) -> DataFrame:
-    """Number records in batches of ``batch_size`` in (file, record) order.
+def batch_numbers(aligned: DataFrame, records: DataFrame, batch_size: int = BATCH_SIZE,
+                  first_batch: int = 1) -> DataFrame:
+    """Number aligned records in batches of ``batch_size`` in (file, record) order.
 
     Files are indexed in name order and each file's first batch follows the
     batches of the files before it, so the numbering needs only a table of one
-    row per file rather than a global window over records.
+    row per file (counted from the raw ``records``, no parsing) rather than a
+    global window over records.
     """
-    files = aligned.groupBy("file_name").agg(F.count(F.lit(1)).alias("_records"))
+    files = records.where(F.col("record_no") >= 1).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("_records"))
     files = files.withColumn("_batches", F.ceil(F.col("_records") / F.lit(batch_size)))
     indexed = sequential_index(files, ["file_name"], "_file_index")
     offsets = running_total(indexed, "_file_index", "_batches", "_through").select(
@@ -155,7 +159,7 @@ ENVELOPE_ORDER = ("source_dataset", "simulation_type", "batch_id", "cycle", "csv
 
 def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
                simulation_type: str = DEFAULT_SIMULATION_TYPE, now: datetime | None = None,
-               first_batch: int = 1) -> DataFrame:
+               first_batch: int = 1, aligned: DataFrame | None = None) -> DataFrame:
     """Bronze events, one per data record of raw CSV ``records``.
 
     Each column of each file is typed from its cleaned values; a column typed
@@ -164,8 +168,7 @@ def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
     (provenance, ``csv_row_number``, a pseudonymous ``sim_patient_id``) and
     then the source columns; batches of 25 are numbered from ``first_batch``.
     """
-    header_rows = ingest.headers(records)
-    aligned = ingest.aligned_records(records, header_rows)
+    aligned = aligned if aligned is not None else ingest.aligned_records(records)
     values = ingest.record_cells(aligned).select(
         "file_name", "column_name", ingest.clean_value(F.col("cell")).alias("value"))
     per_file = ingest.infer_column_types(values)
@@ -176,7 +179,7 @@ def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
 
     stamp = iso_utc(now or datetime.now(timezone.utc))
     # Clean every cell once; columns are then looked up by name in the clean array.
-    numbered = batch_numbers(aligned, first_batch=first_batch).withColumn(
+    numbered = batch_numbers(aligned, records, first_batch=first_batch).withColumn(
         "cells", F.transform("cells", lambda c: ingest.clean_value(c)))
     row = (F.col("record_no") - 1).cast("bigint")
     envelope = provenance(numbered, source_name, simulation_type, F.col("batch_id"), stamp)
@@ -197,8 +200,11 @@ def csv_to_bronze(spark: SparkSession, records: DataFrame, prefix: str,
 
     Events land as NDJSON batches of 25 under the hourly folder of the run time.
     """
-    events = csv_events(records, source_name, simulation_type, now, first_batch)
+    # Parsed records are read twice (column types, then events): parse once.
+    aligned = ingest.aligned_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    events = csv_events(records, source_name, simulation_type, now, first_batch, aligned)
     land_batches(events, prefix)
+    aligned.unpersist()
     return json_scan(spark, prefix, schema=events.schema)
 
 
