@@ -14,7 +14,8 @@ spelling, column order and width, so every step works per file:
   file gets one inferred type.
 
 A record stays one row (with arrays of names and cells) until a long format is
-needed, so a hot file costs no shuffle.
+needed, so a hot file costs no shuffle. Inputs in fewer splits than cores are
+spread across the cores first, since splitting records is the costly part.
 """
 
 from __future__ import annotations

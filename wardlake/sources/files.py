@@ -103,3 +103,21 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV with every column as text; quoted newlines allowed."""
     return (spark.read.option("header", "true").option("escape", '"')
             .option("multiLine", "true").csv(path))
+
+
+# Folder name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_date_partitions(spark: SparkSession, path: str, dates: Sequence, schema: T.StructType,
+                         column: str = "event_date") -> DataFrame:
+    """Read only the ``column=<date>`` folders of a table partitioned first by a date.
+
+    Listing just those folders keeps the cost of reading a few touched dates
+    independent of how many dates the table holds. A ``None`` date reads the
+    NULL partition. Every listed folder must exist.
+    """
+    folders = [f"{path}/{column}={NULL_PARTITION if d is None else d.isoformat()}" for d in dates]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
