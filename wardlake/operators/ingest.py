@@ -4,8 +4,7 @@ The source arrives as one row per physical CSV record (``file_name``,
 ``record_no`` with 0 for the header, ``record``). Files differ in header
 spelling, column order and width, so every step works per file:
 
-* records are split into cells with a JVM regular expression (commas outside
-  double quotes), quotes removed;
+* records are split into cells at commas outside double quotes, quotes removed;
 * each file's header becomes safe, unique, lower-case column names;
 * data cells are aligned to their file's header by position (short records
   padded with NULL, surplus cells dropped) through a join with the header
@@ -26,10 +25,6 @@ from pyspark.sql import functions as F
 from wardlake.functions.casts import strip_spaces
 from wardlake.operators.joins import join_small, spread
 
-# Split on commas that are followed by an even number of double quotes, i.e.
-# commas outside quoted cells (RFC 4180).
-_CELL_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # A UTF-8 byte-order mark at the start of a header record.
 BYTE_ORDER_MARK = "^\ufeff"
 
@@ -43,15 +38,32 @@ PATIENT_ID_PREFIX = "P-"
 PATIENT_ID_HEX_DIGITS = 12
 
 
-def split_cells(record: Column) -> Column:
-    """RFC 4180 cells of one record, unquoted; doubled quotes read as one."""
-    cells = F.split(record, _CELL_SPLIT, -1)
+def _unquote(cell: Column) -> Column:
+    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
+    inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(cell)
 
-    def unquote(c: Column) -> Column:
-        quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
-        return F.when(quoted, F.regexp_replace(F.substring(c, F.lit(2), F.length(c) - 2), '""', '"')).otherwise(c)
 
-    return F.transform(cells, unquote)
+def split_cells(record: Column) -> Column:
+    """RFC 4180 cells of one record, unquoted; doubled quotes read as one.
+
+    The record is split at every comma, then pieces are joined back while a
+    quoted cell is open (an odd number of double quotes seen so far). The work
+    grows with the number of cells, not with cells times record length, so
+    long free-text cells stay cheap.
+    """
+    pieces = F.split(record, ",", -1)
+
+    def step(acc: Column, piece: Column) -> Column:
+        odd_quotes = ((F.length(piece) - F.length(F.regexp_replace(piece, '"', ""))) % 2) == 1
+        n = F.size(acc["cells"])
+        rejoined = F.concat(F.slice(acc["cells"], 1, n - 1),
+                            F.array(F.concat(F.element_at(acc["cells"], -1), F.lit(","), piece)))
+        cells = F.when(acc["open"], rejoined).otherwise(F.concat(acc["cells"], F.array(piece)))
+        return F.struct(cells.alias("cells"), (acc["open"] != odd_quotes).alias("open"))
+
+    start = F.struct(F.array().cast("array<string>").alias("cells"), F.lit(False).alias("open"))
+    return F.transform(F.aggregate(pieces, start, step, lambda acc: acc["cells"]), _unquote)
 
 
 def sanitize_name(raw: Column) -> Column:
