@@ -23,6 +23,7 @@ CASES = [
     (reports.ingest_batch_audit, reports.INGEST_BATCH_AUDIT_SQL, True, ()),
     (reports.late_landing_report, reports.LATE_LANDING_REPORT_SQL, False, ()),
     (reports.sentinel_vitals_report, reports.SENTINEL_VITALS_REPORT_SQL, False, ()),
+    (reports.landing_duplicates_report, reports.LANDING_DUPLICATES_REPORT_SQL, False, ()),
     (layers.silver_to_gold_exact, layers.SILVER_TO_GOLD_EXACT_SQL, False, ("gold_processed_at",)),
     (layers.dashboard_export, layers.DASHBOARD_EXPORT_SQL, True, ()),
     (layers.forecast_dataset_export, layers.FORECAST_DATASET_EXPORT_SQL, True, ()),

@@ -299,3 +299,35 @@ SELECT event_date, sim_device_id, count(*) AS total_records,
       OR systolic_bp < 90, FALSE)) AS sentinel_only_alerts
 FROM silver_dated GROUP BY event_date, sim_device_id
 """
+
+
+def landing_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed batch: repeated event lines and rows that a retried file landed again.
+
+    Silver keeps every landed row, so both kinds of repeats are counted twice
+    in silver and gold; this report measures how many. Identical lines are
+    grouped first (one row per distinct line per file, with its copies), which
+    also collapses a line repeated many times before any shuffle.
+    """
+    bronze = bronze_events(spark, tables_dir)
+    fields = [c for c in bronze.columns if c != "landing_file"]
+    lines = bronze.groupBy("batch_id", "landing_file", *[c for c in fields if c != "batch_id"]).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    retry = F.col("landing_file").endswith("_retry.json")
+    return lines.groupBy("batch_id").agg(
+        F.sum("_copies").alias("events"),
+        F.count_distinct("landing_file").alias("landing_files"),
+        F.sum(F.col("_copies") - 1).alias("repeated_lines"),
+        F.coalesce(F.sum(F.when(retry, F.col("_copies"))), F.lit(0)).alias("retried_rows"))
+
+
+LANDING_DUPLICATES_REPORT_SQL = """
+WITH lines AS (
+  SELECT *, count(*) AS copies FROM bronze_events GROUP BY ALL
+)
+SELECT batch_id, CAST(sum(copies) AS BIGINT) AS events, count(DISTINCT landing_file) AS landing_files,
+  CAST(sum(copies - 1) AS BIGINT) AS repeated_lines,
+  CAST(coalesce(sum(CASE WHEN ends_with(landing_file, '_retry.json') THEN copies END), 0) AS BIGINT)
+    AS retried_rows
+FROM lines GROUP BY batch_id
+"""
