@@ -77,7 +77,7 @@ def default_dimension(df: DataFrame, name: str, value: str = "Unknown") -> DataF
     return df.withColumn(name, F.lit(value))
 
 
-def bronze_to_silver(bronze: DataFrame, now: datetime | None = None) -> DataFrame:
+def bronze_to_silver(bronze: DataFrame, now: datetime | None = None, keep_missing_id: bool = False) -> DataFrame:
     """Refine landed events into silver rows.
 
     Source columns pass through by name, with the known measures cast; then
@@ -85,11 +85,13 @@ def bronze_to_silver(bronze: DataFrame, now: datetime | None = None) -> DataFram
     ``sepsis_risk_category`` and ``silver_processed_at`` are added. Rows without
     a pseudonymous patient id are dropped. There is no de-duplication and no
     range check: repeated and sentinel values are kept as landed.
+    ``keep_missing_id`` leaves the id filter to the caller.
     """
     df = cast_measures(bronze)
     df = add_event_time(df, now)
     df = add_abnormal_vitals_flag(df)
     df = add_risk_category(df)
     df = df.withColumn("silver_processed_at", _now_col(now))
-    df = drop_missing_id(df)
+    if not keep_missing_id:
+        df = drop_missing_id(df)
     return default_dimension(df, "department")
