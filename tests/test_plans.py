@@ -36,3 +36,16 @@ def test_no_python_udfs_in_layer_jobs(spark):
     for df in (layers.forecast_dataset_export(spark, data_dir("sf0.001")),
                reports.department_risk_ranking(spark, data_dir("sf0.001"))):
         assert "EvalPython" not in _plan(df)
+
+
+def test_csv_records_join_headers_without_shuffling_data(spark):
+    from wardlake.plans.ingest import csv_record_parse
+
+    plan = _plan(csv_record_parse(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "EvalPython" not in plan
+
+
+def test_risk_ranking_broadcasts_only_the_rank_table(spark):
+    plan = _plan(reports.department_risk_ranking(spark, data_dir("sf0.001")))
+    assert plan.count("BroadcastExchange") == 1
