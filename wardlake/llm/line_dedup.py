@@ -117,7 +117,7 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct.select("id", "first", "one"), "id")
     wanted = wanted.select("id", "one", F.col("first.doc_id").alias("doc"), F.col("first.at").alias("place"))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    texts = stored(lines.join(wanted, (F.xxhash64("line") == F.col("one")) & F.col("doc_id").eqNullSafe(F.col("doc")) & (
+    texts = stored(lines.join(wanted.hint("merge"), (F.xxhash64("line") == F.col("one")) & F.col("doc_id").eqNullSafe(F.col("doc")) & (
         F.col("at") == F.col("place"))).select("id", "line").dropDuplicates(["id"]), "line-texts")
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")

@@ -173,7 +173,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: s
     extent = members.groupBy("component").agg(F.greatest(
         F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sets = (texts.join(members, F.col("id") == F.col("node"))
+    sets = (texts.join(members.hint("merge"), F.col("id") == F.col("node"))  # members grow with the corpus
             .dropDuplicates(["id"])
             .select("id", "copies", F.col("component").alias("cluster"), "text")
             .mapInArrow(_ngram_sets(size), "id bigint, copies bigint, cluster bigint, ngrams binary")
