@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, thin out, decontaminate, mix and encode.
 
 Every stage takes the documents that the one before kept. Rows that repeat a
-document id stay or go together.
+document id stay or go together. Decisions grow with the documents, so they are
+joined by merging at every size and never sent to all tasks.
 """
 
 from __future__ import annotations
@@ -26,19 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share four fifths of their runs of five words, keep the one with the smallest id."""
     groups = ngram_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     found = contamination(build_index(docs), spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(found.where("contaminated").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its share of the mix."""
     copies = mixture(docs).where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
+    return (docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 
