@@ -90,7 +90,7 @@ def exact_duplicates(docs: DataFrame, primes: tuple[int, ...] = PRIMES, id_colum
     marks = stored(texts.mapInArrow(_fingerprints(primes), "id bigint, mark bigint, length bigint, sha256 string"), "marks")
     repeated = marks.groupBy("mark", "length").agg(F.count("*").alias("n")).where("n > 1 and length > 0")
     suspects = stored(marks.join(stored(repeated, "repeated"), ["mark", "length"]).select("id", "mark", "length"), "suspects")
-    candidates = texts.join(suspects.distinct(), "id")
+    candidates = texts.join(suspects.distinct().hint("merge"), "id")  # suspects grow with the corpus
     differing = stored(
         candidates.select("mark", "length", "text").where("octet_length(text) = length")
         .mapInArrow(_chunks, "mark bigint, length bigint, at bigint, chunk binary")
