@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wardlake.llm.line_dedup import repeated_lines, within_edits, without_repeated
+from wardlake.llm.line_dedup import characters, repeated_lines, within_edits, without_repeated
 
 
 def distance(a, b):
@@ -53,7 +53,7 @@ def test_edit_distance_of_short_and_long_texts(spark):
              [("", ""), ("", "a"), ("", "abc"), *[("".join(rng.choice("ab") for _ in range(rng.randrange(1, 90))), "") for _ in range(80)]]]
     frame = spark.createDataFrame(pairs, "a string, b string")
     for edits in (1, 2, 3):
-        found = frame.select(within_edits(F.col("a"), F.col("b"), edits)).collect()
+        found = frame.select(within_edits(characters(F.col("a")), characters(F.col("b")), edits)).collect()
         assert [r[0] for r in found] == [distance(a, b) <= edits for a, b in pairs]
 
 

@@ -63,12 +63,11 @@ def _counts_apart(a: Column, b: Column) -> Column:
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether at most ``edits`` inserted, deleted or changed characters turn ``a`` into ``b``.
+    """Whether at most ``edits`` inserted, deleted or changed characters turn ``a`` into ``b``, both arrays of characters.
 
     For each number of edits, a word of bits holds the diagonals that a path can
     have reached; all diagonals advance by one character of ``b`` at once.
     """
-    mine, other = F.split(a, ""), F.split(b, "")
     band = (1 << (2 * edits + 1)) - 1
     first = [1 << edits]
     for _ in range(edits):
@@ -77,7 +76,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     def advance(state, j):
         equal = F.lit(0).cast("bigint")
         for k in range(2 * edits + 1):
-            same = F.coalesce(F.get(mine, j + (k - edits)) == F.get(other, j), F.lit(False))
+            same = F.coalesce(F.get(a, j + (k - edits)) == F.get(b, j), F.lit(False))
             equal = equal.bitwiseOR(F.when(same, F.lit(1 << k).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
         reached = []
         for k in range(edits + 1):
@@ -88,14 +87,39 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             reached.append(here)
         return F.struct(*[r.alias(f"r{k}") for k, r in enumerate(reached)])
 
+    def advance_living(state, j):
+        return F.when(state[f"r{edits}"] == 0, state).otherwise(advance(state, j))
+
     start = F.struct(*[F.lit(r).cast("bigint").alias(f"r{k}") for k, r in enumerate(first)])
-    last = F.aggregate(F.sequence(F.lit(0), F.length(b) - 1), start, advance, lambda s: s[f"r{edits}"])
-    apart = F.length(a) - F.length(b)
-    final = F.when(F.length(b) == 0, F.lit(first[-1]).cast("bigint")).otherwise(last)
+    last = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, advance_living, lambda s: s[f"r{edits}"])
+    apart = F.size(a) - F.size(b)
+    final = F.when(F.size(b) == 0, F.lit(first[-1]).cast("bigint")).otherwise(last)
     wanted = F.get(F.array(*[F.lit(1 << k).cast("bigint") for k in range(2 * edits + 1)]), apart + edits)
     return F.coalesce(final.bitwiseAND(wanted) != 0, F.lit(False))
 
 
+def characters(text: Column) -> Column:
+    return F.filter(F.split(text, ""), lambda c: c != "")
+
+
+def _shared_start(a: Column, b: Column) -> Column:
+    """Length of the equal beginning of two texts, as far as steps of halving size reach."""
+    def further(done, step):
+        fits = (done + step <= F.length(a)) & (done + step <= F.length(b))
+        return done + F.when(fits & (F.substring(a, done + 1, step) == F.substring(b, done + 1, step)), step).otherwise(0)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(14, -1, -1)]), F.lit(0), further)
+
+
+def differing_parts(pairs: DataFrame) -> DataFrame:
+    """Cut the equal beginning and end off ``line_a`` and ``line_b``, which leaves their edit distance as it is."""
+    for _ in range(2):
+        pairs = pairs.withColumn("shared", _shared_start(F.col("line_a"), F.col("line_b")))
+        for name in ("line_a", "line_b"):
+            pairs = pairs.withColumn(name, F.reverse(F.substring(name, F.col("shared") + 1, F.length(name))))
+    return pairs.drop("shared")
+
+
 def _line_facts(edits: int):
     def facts(line: Column, at: Column) -> Column:
         length = F.length(line)
@@ -119,9 +143,11 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     texts = stored(lines.join(wanted.hint("merge"), (F.xxhash64("line") == F.col("one")) & F.col("doc_id").eqNullSafe(F.col("doc")) & (
         F.col("at") == F.col("place"))).select("id", "line").dropDuplicates(["id"]), "line-texts")
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
+    pairs = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
+    parts = stored(differing_parts(pairs).select("a", "b", characters(F.col("line_a")).alias("left"), characters(F.col("line_b")).alias("right")),
+                   "line-parts")  # written, so that the recurrence does not split the lines anew at every step
+    return parts.where(within_edits(F.col("left"), F.col("right"), edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 1, least: int = 20) -> DataFrame:
