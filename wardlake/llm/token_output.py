@@ -8,6 +8,7 @@ them up in a table and gathers all values at once.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -64,6 +65,12 @@ class Encoder:
         return found
 
 
+@functools.cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that they share the pieces seen."""
+    return Encoder(path)
+
+
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and value bytes of unsigned 32-bit numbers."""
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
@@ -87,11 +94,11 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def _tokenized(path: str, end_id: int):
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(path), np.array([end_id], dtype="<u4").tobytes()
+        encode, end = encoder(path), np.array([end_id], dtype="<u4").tobytes()
         for batch in slices(batches, "text"):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([x + end for x in encoder(texts)], pa.binary())], ["id", "ids"])
+                [batch.column("id"), pa.array([x + end for x in encode(texts)], pa.binary())], ["id", "ids"])
 
     return tokenized
 
