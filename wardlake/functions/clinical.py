@@ -17,7 +17,7 @@ HIGH_RISK_FROM = 0.7
 MEDIUM_RISK_FROM = 0.4
 
 # Landed event times: 'YYYY-MM-DDTHH:MM:SS', optional 1-6 fraction digits, 'Z'.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z"
 
 
 def _as_col(c: Column | str) -> Column:

@@ -8,13 +8,12 @@ spelling, column order and width, so every step works per file:
 * each file's header becomes safe, unique, lower-case column names;
 * data cells are aligned to their file's header by position (short records
   padded with NULL, surplus cells dropped) through a join with the header
-  table - one row per file, broadcast when its size allows;
+  table, which has one row per file;
 * cells are stripped, missing-value tokens become NULL, and each column of each
   file gets one inferred type.
 
 A record stays one row (with arrays of names and cells) until a long format is
-needed, so a hot file costs no shuffle. Inputs in fewer splits than cores are
-spread across the cores first, since splitting records is the costly part.
+needed.
 """
 
 from __future__ import annotations
@@ -23,11 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.casts import strip_spaces
-from wardlake.operators.joins import join_small, spread
 
 # A UTF-8 byte-order mark at the start of a header record.
 BYTE_ORDER_MARK = "^\ufeff"
 
+# A comma and the cell behind it: in quotes, or up to the next comma.
+CELL_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+
 # Cell texts that mean "missing", compared after stripping and lower-casing.
 NULL_TOKENS = ("", "null", "none", "nan", "na", "n/a")
 
@@ -47,23 +48,11 @@ def _unquote(cell: Column) -> Column:
 def split_cells(record: Column) -> Column:
     """RFC 4180 cells of one record, unquoted; doubled quotes read as one.
 
-    The record is split at every comma, then pieces are joined back while a
-    quoted cell is open (an odd number of double quotes seen so far). The work
-    grows with the number of cells, not with cells times record length, so
-    long free-text cells stay cheap.
+    Every cell follows a comma once one is put in front, and is either quoted or
+    free of commas, so one pass over the record finds them all.
     """
-    pieces = F.split(record, ",", -1)
-
-    def step(acc: Column, piece: Column) -> Column:
-        odd_quotes = ((F.length(piece) - F.length(F.regexp_replace(piece, '"', ""))) % 2) == 1
-        n = F.size(acc["cells"])
-        rejoined = F.concat(F.slice(acc["cells"], 1, n - 1),
-                            F.array(F.concat(F.element_at(acc["cells"], -1), F.lit(","), piece)))
-        cells = F.when(acc["open"], rejoined).otherwise(F.concat(acc["cells"], F.array(piece)))
-        return F.struct(cells.alias("cells"), (acc["open"] != odd_quotes).alias("open"))
-
-    start = F.struct(F.array().cast("array<string>").alias("cells"), F.lit(False).alias("open"))
-    return F.transform(F.aggregate(pieces, start, step, lambda acc: acc["cells"]), _unquote)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), F.lit(1))
+    return F.transform(cells, _unquote)
 
 
 def sanitize_name(raw: Column) -> Column:
@@ -117,9 +106,9 @@ def aligned_records(records: DataFrame, header_rows: DataFrame | None = None) ->
     the record is short, surplus cells dropped.
     """
     header_rows = header_rows if header_rows is not None else headers(records)
-    data = spread(records.filter(F.col("record_no") >= 1)).select(
+    data = records.filter(F.col("record_no") >= 1).select(
         "file_name", "record_no", split_cells(F.col("record")).alias("_cells"))
-    joined = join_small(data, header_arrays(header_rows), "file_name")
+    joined = data.join(header_arrays(header_rows), "file_name")
     cells = F.transform(F.col("column_names"), lambda _, i: F.try_element_at(F.col("_cells"), i + 1))
     return joined.select("file_name", "record_no", "column_names", cells.alias("cells"))
 

@@ -9,24 +9,6 @@ from pyspark.sql import functions as F
 
 from wardlake.session import cut_lineage
 
-# Largest small side (rows) that is broadcast without a shuffle of the large side.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``large`` with a side that is usually small.
-
-    The small side's row count is checked first: within ``max_broadcast_rows``
-    it is broadcast, so the large side is joined where it lies with no shuffle
-    (and a hot key costs nothing extra). Beyond the bound Spark plans a shuffle
-    join, where adaptive execution splits skewed keys.
-    """
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return large.join(F.broadcast(small), on, how)
-    return large.join(small, on, how)
-
-
 def sequential_index(df: DataFrame, order_by: Sequence[str] | None, name: str,
                      partitions: int = 64) -> DataFrame:
     """Add a contiguous 0-based index, without a global window.
@@ -49,16 +31,3 @@ def sequential_index(df: DataFrame, order_by: Sequence[str] | None, name: str,
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     out = ranged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + local)
     return out.drop("_pid", "_mid", "_offset")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least as many partitions as the session's cores.
-
-    Large inputs already arrive in many splits and are returned unchanged; an
-    input in fewer splits than cores (a few small files) is spread round-robin,
-    so parsing does not run in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

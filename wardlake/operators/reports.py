@@ -69,7 +69,7 @@ def measure_averages(silver: DataFrame, keys) -> DataFrame:
         F.count(F.lit(1)).alias("total_records"), *average_columns(cols, AVERAGE_COLUMNS))
 
 
-def unique_entities(silver: DataFrame, keys, exact: bool, rsd: float = 0.05) -> DataFrame:
+def unique_entities(silver: DataFrame, keys, exact: bool, rsd: float = 0.02) -> DataFrame:
     """Rows and distinct non-NULL patient and device ids per ``keys``."""
     if exact:
         ids = [F.count_distinct("sim_patient_id").alias("unique_patients"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators import ingest
-from wardlake.operators.joins import join_small, sequential_index
+from wardlake.operators.joins import sequential_index
 from wardlake.operators.reports import running_total
 from wardlake.plans.tables import csv_records
 from wardlake.session import fresh_dir
@@ -109,7 +109,7 @@ def provenance_stamp(spark: SparkSession, tables_dir: str, source_name: str = DE
 
 
 def _merge_types(types: list[str]) -> str:
-    """How per-file column types combine into one column type across files."""
+    """How the column types of the files that have values combine into one."""
     kinds = set(types)
     if len(kinds) == 1:
         return kinds.pop()
@@ -126,7 +126,7 @@ def _typed(value: Column, dtype: str) -> Column:
     if dtype in ("bigint", "double"):
         return value.try_cast(dtype)
     return (F.when(kind == "boolean", F.lower(value))
-            .when(kind == "integer", value.try_cast("bigint").cast("string"))
+            .when(kind == "integer", F.coalesce(value.try_cast("bigint").cast("string"), value))
             .when(kind == "decimal", value.try_cast("double").cast("string"))
             .otherwise(value))
 
@@ -146,7 +146,7 @@ def batch_numbers(aligned: DataFrame, records: DataFrame, batch_size: int = BATC
     indexed = sequential_index(files, ["file_name"], "_file_index")
     offsets = running_total(indexed, "_file_index", "_batches", "_through").select(
         "file_name", (F.col("_through") - F.col("_batches")).alias("_offset"))
-    numbered = join_small(aligned, offsets, "file_name")
+    numbered = aligned.join(offsets, "file_name")
     # Data records of a file are numbered from 1 (repeated records keep their own number).
     return numbered.withColumn(
         "batch_id", (F.col("_offset") + F.floor((F.col("record_no") - 1) / F.lit(batch_size))
@@ -174,7 +174,7 @@ def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
     per_file = ingest.infer_column_types(values)
     # The column vocabulary of the headers: one entry per distinct column name.
     vocabulary = per_file.groupBy("column_name").agg(
-        F.collect_set("inferred_type").alias("types")).collect()
+        F.collect_set(F.when(F.col("non_null_values") > 0, F.col("inferred_type"))).alias("types")).collect()
     column_types = {r["column_name"]: _merge_types(sorted(r["types"])) for r in vocabulary}
 
     stamp = iso_utc(now or datetime.now(timezone.utc))

@@ -229,7 +229,7 @@ def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parseable event time count as landed but not as dated.
     """
     bronze = bronze_events(spark, tables_dir)
-    landing_day = F.make_date(*[F.regexp_extract("landing_file", _LANDING_DAY, i).cast("int") for i in (1, 2, 3)])
+    landing_day = F.make_date(*[F.regexp_extract("landing_file", _LANDING_DAY, i).try_cast("int") for i in (1, 2, 3)])
     days_late = F.datediff(landing_day, parse_event_date("event_time"))
     return bronze.select(landing_day.alias("landing_date"), "department", days_late.alias("_late")).groupBy(
         "landing_date", "department").agg(

@@ -56,6 +56,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("On a cluster, spark.checkpoint.dir must name a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="wardlake-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

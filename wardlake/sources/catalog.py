@@ -80,8 +80,8 @@ def register_table(spark: SparkSession, name: str, path: str, data_format: str,
             current = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
             removed = sorted(previous - current)
             if removed:
-                log.warning("table %s lost %d partitions since its last registration, e.g. %s",
-                            name, len(removed), removed[:20])
+                log.warning("table %s lost %d partitions since its last registration: %s",
+                            name, len(removed), ", ".join(removed))
     return Registration(name, path, data_format, list(partition_columns), schema_changed, removed)
 
 
