@@ -86,3 +86,22 @@ def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
     audit_handler(events, 3)
     audit_handler(events, 3)
     assert audit.ingest_audit(spark, parts).collect() == ingest_batch_audit(events).collect()
+
+
+def test_replayed_ingest_keeps_its_number_and_time(spark, tmp_path, monkeypatch):
+    from datetime import datetime, timezone
+
+    from wardlake.streaming import ingest
+
+    class Clock(datetime):
+        hour_now = 10
+
+        @classmethod
+        def now(cls, tz=None):
+            return datetime(2025, 1, 1, cls.hour_now, 59, tzinfo=timezone.utc)
+
+    monkeypatch.setattr(ingest, "datetime", Clock)
+    handler = ingest.IngestBatch(str(tmp_path / "bronze"), str(tmp_path / "ledger"))
+    first = handler._begin(spark, 0)
+    Clock.hour_now = 11
+    assert handler._begin(spark, 0) == first

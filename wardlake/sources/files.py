@@ -49,18 +49,17 @@ def write_ndjson(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str],
-                              replace_all: bool = True, small: bool = False,
+                              replace_all: bool = True,
                               clustered: bool = False) -> None:
     """Write a Parquet layer partitioned by ``partition_by``.
 
     ``replace_all`` replaces the whole table; otherwise only partitions present
     in ``df`` are replaced. Rows are rebalanced on the partition columns so
     each folder gets few, evenly sized files even when one value is hot.
-    ``small`` is for outputs bounded by their groups (an update's touched
-    aggregates): one task writes them, with no shuffle. ``clustered`` says the
-    caller already rebalanced ``df`` on the partition columns.
+    ``clustered`` says that ``df`` is already rebalanced on the partition
+    columns, or comes from an aggregate whose few rows need no other shuffle.
     """
-    shaped = df.coalesce(1) if small else df if clustered else df.hint("rebalance", *partition_by)
+    shaped = df if clustered else df.hint("rebalance", *partition_by)
     (shaped.write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
      .partitionBy(*partition_by).parquet(path))

@@ -4,10 +4,9 @@ Raw CSV records (``file_name``, ``record_no``, ``record``) arrive as files;
 each micro-batch must hold whole source files (header and data together),
 which holds when each arriving file carries complete source files. A
 micro-batch's events are numbered on from the batches landed before it, read
-from a small ledger (one row per micro-batch: first batch, batch count). The
-ledger row is written after landing, and a replayed micro-batch recomputes the
-same numbers and lands into the same batch folders, so a restart resumes
-exactly where the last committed micro-batch stopped.
+from a small ledger with one row per micro-batch. Its first batch number and
+ingestion time are written there before anything lands, so a micro-batch that
+is replayed, even hours later, lands into the same folders again.
 """
 
 from __future__ import annotations
@@ -39,7 +38,9 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Ledger rows written so far; empty before the first micro-batch lands."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).option("basePath", ledger_path).parquet(ledger_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -51,13 +52,23 @@ class IngestBatch:
         self.ledger_path = ledger_path
         self.source_name = source_name
 
+    def _begin(self, spark: SparkSession, batch_id: int) -> tuple[int, datetime]:
+        """First batch number and ingestion time of a micro-batch, as written when it was first tried."""
+        ledger = read_ledger(spark, self.ledger_path)
+        begun = ledger.where(F.col("stream_batch") == batch_id).first()
+        if begun:
+            return begun["first_batch"], datetime.strptime(begun["ingestion_time"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
+        landed = ledger.where(F.col("stream_batch") < batch_id).agg(F.coalesce(F.sum("batches"), F.lit(0))).first()[0]
+        now = datetime.now(timezone.utc).replace(microsecond=0)
+        row = spark.createDataFrame([(landed + 1, 0, 0, now.strftime("%Y-%m-%dT%H:%M:%SZ"), batch_id)], LEDGER_SCHEMA)
+        write_partitioned_parquet(row, self.ledger_path, ("stream_batch",), replace_all=False)
+        return landed + 1, now
+
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        ledger = read_ledger(spark, self.ledger_path).where(F.col("stream_batch") < batch_id)
-        landed_before = ledger.agg(F.coalesce(F.sum("batches"), F.lit(0))).first()[0]
-        now = datetime.now(timezone.utc)
+        first_batch, now = self._begin(spark, batch_id)
         kwargs = {"source_name": self.source_name} if self.source_name else {}
-        events = csv_events(records, now=now, first_batch=landed_before + 1, **kwargs)
+        events = csv_events(records, now=now, first_batch=first_batch, **kwargs)
         events = events.persist()
         land_batches(events, self.bronze_prefix)
         summary = events.agg(
@@ -71,8 +82,9 @@ class IngestBatch:
 
 
 def ingest_new_records(spark: SparkSession, records_path: str, bronze_prefix: str, ledger_path: str,
-                       checkpoint: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                       checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Land events of the record files arrived since the last run, then stop."""
-    stream = (spark.readStream.schema(CSV_RECORDS_SCHEMA).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(records_path))
-    return run_to_completion(foreach_batch_writer(stream, IngestBatch(bronze_prefix, ledger_path), checkpoint))
+    reader = spark.readStream.schema(CSV_RECORDS_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return run_to_completion(foreach_batch_writer(reader.parquet(records_path), IngestBatch(bronze_prefix, ledger_path), checkpoint))
