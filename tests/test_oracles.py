@@ -6,7 +6,7 @@ Run at the smallest scale and on the odd tables (nulls, repeated rows and keys).
 import pytest
 
 from compare import assert_same_rows, data_dir
-from wardlake.plans import forecast, ingest, layers, reports
+from wardlake.plans import forecast, ingest, layers, monitoring, reports
 from wardlake.plans.tables import SILVER_SQL, silver_rows
 
 CASES = [
@@ -24,6 +24,10 @@ CASES = [
     (reports.late_landing_report, reports.LATE_LANDING_REPORT_SQL, False, ()),
     (reports.sentinel_vitals_report, reports.SENTINEL_VITALS_REPORT_SQL, False, ()),
     (reports.landing_duplicates_report, reports.LANDING_DUPLICATES_REPORT_SQL, False, ()),
+    (monitoring.patient_status_board, monitoring.PATIENT_STATUS_BOARD_SQL, False, ()),
+    (monitoring.abnormal_vitals_episodes, monitoring.ABNORMAL_VITALS_EPISODES_SQL, False, ()),
+    (monitoring.warning_signal_evaluation, monitoring.WARNING_SIGNAL_EVALUATION_SQL, False, ()),
+    (monitoring.redelivery_cleanup, monitoring.REDELIVERY_CLEANUP_SQL, False, ()),
     (layers.silver_to_gold_exact, layers.SILVER_TO_GOLD_EXACT_SQL, False, ("gold_processed_at",)),
     (layers.dashboard_export, layers.DASHBOARD_EXPORT_SQL, True, ()),
     (layers.forecast_dataset_export, layers.FORECAST_DATASET_EXPORT_SQL, True, ()),
