@@ -75,6 +75,9 @@ BRONZE_SCHEMA = T.StructType([
 
 BRONZE_COLUMNS = tuple(f.name for f in BRONZE_SCHEMA.fields)
 
+# Clinical columns that source files bring, whatever their order or spelling.
+SOURCE_COLUMNS = tuple(c for c in BRONZE_COLUMNS if c not in ENVELOPE_COLUMNS and c != "ward_note")
+
 
 def _silver_type(field: T.StructField) -> T.DataType:
     if field.name in DOUBLE_COLUMNS:
