@@ -15,6 +15,7 @@ crosses the network grows with the documents, not with their pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.tables import components, stored
 from wardlake.llm.words import cut_words, mix, shingle_sets, slices
 
-#: More parity words than needed, so that a document may leave this many of them empty.
+#: Parity words beyond those that differing n-grams can change and those that chance leaves empty.
 SPARE = 2
 #: N-grams and documents that one comparison task holds of a cluster, at about this number for each side.
 BLOCK_NGRAMS, BLOCK_DOCS = 1_000_000, 2_000
@@ -50,6 +51,11 @@ class Bands:
         self.band(self.edges[-1] if len(self.edges) < band + 2 else 1)
         return (self.edges[band + 1] - 1) * (100 - self.percent) // self.percent
 
+    def spare(self, band: int) -> int:
+        """How many words of a sketch may be empty: about twice as many as chance leaves so in the band's sets."""
+        words = self.most_different(band) + 1 + SPARE
+        return SPARE + math.ceil(2 * words * math.exp(-self.edges[band] / words))
+
 
 def parity_words(ngrams: np.ndarray, bands: Bands) -> np.ndarray:
     """Keys of the sketch words of a sorted set, in the band of its size and in the one below."""
@@ -59,12 +65,13 @@ def parity_words(ngrams: np.ndarray, bands: Bands) -> np.ndarray:
         allowed = bands.most_different(band)
         if not allowed:
             continue  # only equal sets link here, and those are one row already
-        parts = allowed + 1 + SPARE
+        spare = bands.spare(band)
+        parts = allowed + 1 + spare
         part = ((ngrams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         words = np.bitwise_xor.reduceat(ngrams, first)
         where = part[first]
-        if parts - len(first) > SPARE:  # so many empty words that they may be all that two sets share
+        if parts - len(first) > spare:  # so many empty words that they may be all that two sets share
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), where)
             words, where = np.concatenate([words, 0 * empty]), np.concatenate([where, empty])
         keys.append(mix(mix(words) + where * np.uint64(1 << 20) + np.uint64(band)))
