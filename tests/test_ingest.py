@@ -132,3 +132,50 @@ def test_csv_to_bronze_lands_every_record(spark, tmp_path):
     assert batches.agg(F.max("count")).first()[0] <= jobs.BATCH_SIZE
     ids = landed.select("csv_row_number", "sim_patient_id").where("csv_row_number = 0").first()
     assert ids.sim_patient_id == "P-54d3fbcbe800"
+
+
+def _records(spark, *files):
+    """Records of made-up files, each a list of lines with the header first."""
+    rows = [(f"f{k}", n, line) for k, lines in enumerate(files) for n, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "file_name string, record_no bigint, record string")
+
+
+def test_files_without_records_have_text_columns(spark, tmp_path):
+    _records(spark, ["a,b"], ["a", "1"]).write.parquet(str(tmp_path / "csv_records.parquet"))
+    got = {tuple(r) for r in jobs.cell_type_inference(spark, str(tmp_path)).collect()}
+    assert got == {("f0", "a", "string", 0, 0), ("f0", "b", "string", 0, 0), ("f1", "a", "bigint", 1, 0)}
+
+
+def test_source_values_win_and_long_codes_stay(spark):
+    records = _records(spark, ["sim_patient_id,csv_row_number,code", "P-own,70,12345678901234567890", ",,5"])
+    got = [(r.sim_patient_id, r.csv_row_number, r.code) for r in jobs.csv_events(records).orderBy("code").collect()]
+    key = spark.range(1).select(ingest.patient_surrogate_key(F.lit(1))).first()[0]
+    assert got == [("P-own", 70, "12345678901234567890"), (key, 1, "5")]
+
+
+def test_one_landed_tree_serves_table_batch_and_stream(spark, tmp_path):
+    """One file has text among its heart rates, so the ingest lands that column as text for all files."""
+    from wardlake.operators.silver import bronze_to_silver
+    from wardlake.plans.layers import register_bronze
+    from wardlake.sources.files import json_scan
+    from wardlake.streaming import silver
+
+    header = "event_time,department,heart_rate,respiratory_rate,spo2_pct,temperature_c,systolic_bp,sepsis_risk_score,age"
+    records = _records(spark, [header, *[f"2025-01-0{k % 3 + 1}T00:00:00Z,ICU,{k * 5},16,97.5,36.9,120,0.{k % 10},{k}" for k in range(1, 40)]],
+                       [header, "2025-01-01T00:00:00Z,ER,unread,16,97,37,120,0.2,50", "2025-01-01T00:00:00Z,ER,150.5,16,97,37,120,,51"])
+    path = str(tmp_path / "bronze")
+    jobs.csv_to_bronze(spark, records, path)
+    assert register_bronze(spark, path, "landed_t").partition_columns == ["year", "month", "day", "hour", "batch"]
+    assert spark.table("landed_t").count() == 41
+
+    alerts, alert_progress = str(tmp_path / "alerts"), str(tmp_path / "alert-progress")
+    silver.append_silver(spark, path, str(tmp_path / "silver"), str(tmp_path / "progress"))
+    for _ in range(2):  # a restart finds no new files and repeats no alert
+        silver.alert_feed(spark, path, alerts, alert_progress)
+    batch = bronze_to_silver(json_scan(spark, path))
+    columns = [c for c in batch.columns if c != "silver_processed_at"]
+    as_text = lambda df, names: sorted(map(str, df.select(*names).collect()))
+    assert as_text(silver.read_stream_silver(spark, str(tmp_path / "silver")), columns) == as_text(batch, columns)
+    flagged = batch.where("abnormal_vitals_flag = 1").select("department", "csv_row_number", "heart_rate", "sepsis_risk_category")
+    assert flagged.where("heart_rate = 150.5").count() == 1
+    assert as_text(silver.read_alerts(spark, alerts), flagged.columns) == as_text(flagged, flagged.columns)

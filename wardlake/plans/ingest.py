@@ -57,8 +57,11 @@ def null_token_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One inferred type per source file and column, with value counts."""
-    return ingest.infer_column_types(_values(spark, tables_dir))
+    """One inferred type per source file and column, with value counts; files without records have text columns."""
+    types = ingest.infer_column_types(_values(spark, tables_dir))
+    names = ingest.headers(csv_records(spark, tables_dir)).select("file_name", "column_name").distinct()
+    return names.join(types, ["file_name", "column_name"], "left").fillna(
+        {"inferred_type": "string", "non_null_values": 0, "null_values": 0})
 
 
 def patient_surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,13 +167,17 @@ def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
 
     Each column of each file is typed from its cleaned values; a column typed
     differently by different files takes the common type (integers and
-    decimals make double, other mixes text). Events carry the envelope
+    decimals make double, other mixes text), and integers that a bigint cannot
+    hold stay text. Events carry the envelope
     (provenance, ``csv_row_number``, a pseudonymous ``sim_patient_id``) and
-    then the source columns; batches of 25 are numbered from ``first_batch``.
+    then the source columns, whose values win over the envelope's where names
+    are equal; batches of 25 are numbered from ``first_batch``.
     """
     aligned = aligned if aligned is not None else ingest.aligned_records(records)
     values = ingest.record_cells(aligned).select(
         "file_name", "column_name", ingest.clean_value(F.col("cell")).alias("value"))
+    too_long = (ingest.value_kind(F.col("value")) == "integer") & F.col("value").try_cast("bigint").isNull()
+    values = values.withColumn("value", F.when(too_long, F.lit("text")).otherwise(F.col("value")))
     per_file = ingest.infer_column_types(values)
     # The column vocabulary of the headers: one entry per distinct column name.
     vocabulary = per_file.groupBy("column_name").agg(
@@ -183,8 +190,9 @@ def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
         "cells", F.transform("cells", lambda c: ingest.clean_value(c)))
     row = (F.col("record_no") - 1).cast("bigint")
     envelope = provenance(numbered, source_name, simulation_type, F.col("batch_id"), stamp)
-    envelope["csv_row_number"] = row
-    envelope["sim_patient_id"] = ingest.patient_surrogate_key(row)
+    given_row, given_id = (ingest.lookup(F.col("column_names"), F.col("cells"), c) for c in ("csv_row_number", "sim_patient_id"))
+    envelope["csv_row_number"] = F.coalesce(given_row.try_cast("bigint"), row)
+    envelope["sim_patient_id"] = F.coalesce(given_id, ingest.patient_surrogate_key(row))
     source = {
         name: _typed(ingest.lookup(F.col("column_names"), F.col("cells"), name), dtype)
         for name, dtype in sorted(column_types.items()) if name not in envelope

@@ -44,7 +44,7 @@ ENVELOPE_COLUMNS = (
 )
 
 # Landed event fields in their usual order, with the types JSON inference
-# gives them. Streams read with this schema because file streams need one.
+# gives them.
 BRONZE_SCHEMA = T.StructType([
     T.StructField("source_dataset", T.StringType()),
     T.StructField("simulation_type", T.StringType()),
@@ -73,6 +73,11 @@ BRONZE_SCHEMA = T.StructType([
     T.StructField("ward_note", T.StringType()),
 ])
 
+# The same with clinical values as text. An ingest lands a column as quoted text
+# once a single file fills it with text, and silver converts numbers and text alike.
+STREAM_SCHEMA = T.StructType([
+    T.StructField(f.name, f.dataType if f.name in ENVELOPE_COLUMNS else T.StringType()) for f in BRONZE_SCHEMA.fields])
+
 BRONZE_COLUMNS = tuple(f.name for f in BRONZE_SCHEMA.fields)
 
 # Clinical columns that source files bring, whatever their order or spelling.

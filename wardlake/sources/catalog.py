@@ -55,6 +55,13 @@ def table_schema(spark: SparkSession, path: str, data_format: str,
     return T.StructType(fields)
 
 
+def folder_columns(spark: SparkSession, path: str, data_format: str) -> list[str]:
+    """Partition columns that the ``name=value`` folders under ``path`` hold, outermost first."""
+    placeholder = "no column"
+    files = spark.read.schema(T.StructType([T.StructField(placeholder, T.StringType())])).format(data_format).load(path)
+    return [c for c in files.columns if c != placeholder]
+
+
 def register_table(spark: SparkSession, name: str, path: str, data_format: str,
                    partition_columns: Sequence[str] = (), schema: T.StructType | None = None,
                    partition_types: dict[str, T.DataType] | None = None) -> Registration:

@@ -1,7 +1,7 @@
 """Reading landed bronze files as a stream, and running streams to completion.
 
 File streams need a schema, so landed events are read with the known bronze
-schema (:data:`wardlake.schemas.BRONZE_SCHEMA`); source columns outside it are
+schema (:data:`wardlake.schemas.STREAM_SCHEMA`); source columns outside it are
 not carried by the streaming jobs. ``maxFilesPerTrigger`` bounds each
 micro-batch, and progress lives in the checkpoint folder so a restarted query
 resumes after the last committed micro-batch.
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake.schemas import BRONZE_SCHEMA
+from wardlake.schemas import STREAM_SCHEMA
 
 # Column holding the path of the landed file an event was read from.
 SOURCE_FILE = "landing_file"
 
 
 def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                  schema: T.StructType = BRONZE_SCHEMA, with_source_file: bool = False) -> DataFrame:
+                  schema: T.StructType = STREAM_SCHEMA, with_source_file: bool = False) -> DataFrame:
     """Landed NDJSON events under ``path`` (any depth) as a streaming DataFrame."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
