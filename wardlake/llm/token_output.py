@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,12 @@ MOST_PIECES = 500_000
 #: Byte lengths of the four values that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + np.uint8(1)
 
+#: How byte-level vocabularies spell bytes: visible Latin-1 characters as themselves, the others from U+0100 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+SPELLING = {b: 0x100 + k for k, b in enumerate(b for b in range(0x100) if b not in VISIBLE)}
+SPACE = chr(SPELLING[0x20])
+LAST_LATIN = "\u024F"
+
 
 class Encoder:
     """Ids of whole texts, with the pieces between spaces looked up where they were seen before.
@@ -33,7 +41,9 @@ class Encoder:
     A byte-level vocabulary never joins letters across the front of a space
     that follows a visible character, so pieces can be encoded one by one.
     Where a space is followed by more white space or by nothing, that does not
-    hold, and the text is encoded in one go.
+    hold, and the text is encoded in one go. Most new pieces are a Latin word
+    with or without punctuation behind it. The vocabulary splits them there, so
+    the merges are applied to the word alone.
     """
 
     def __init__(self, path: str):
@@ -42,20 +52,41 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings are ordinary text inside a document
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes | None] = {}
+        self.words: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<u4").tobytes()
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, pieces: list[str]) -> None:
+        """Add the ids of pieces that follow a space to those known."""
+        others = []
+        for piece in pieces:
+            word = piece.rstrip(string.punctuation)
+            if not word.isalpha() or max(word) > LAST_LATIN:
+                others.append(piece)
+                continue
+            if word not in self.words:
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(SPELLING)
+                self.words[word] = array("I", [token.id for token in self.model.tokenize(SPACE + spelled)]).tobytes()
+            tail = piece[len(word):]
+            if tail not in self.tails:
+                self.tails[tail] = self.encode([tail])[0]
+            self.known[piece] = self.words[word] + self.tails[tail]
+        self.known.update(zip(others, self.encode([" " + piece for piece in others]), strict=True))
+        self.known.update({piece: None for piece in others if not piece or piece[0].isspace()})
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         pieces = [text.split(" ") for text in texts]
         firsts = self.encode([p[0] for p in pieces])
         if len(self.known) > MOST_PIECES:
-            self.known.clear()
-        new = list({piece for p in pieces for piece in p[1:]}.difference(self.known))
-        self.known.update(zip(new, self.encode([" " + piece for piece in new]), strict=True))
-        self.known.update({piece: None for piece in new if not piece or piece[0].isspace()})
+            for seen in (self.known, self.words, self.tails):
+                seen.clear()
+            self.tails[""] = b""
+        self.learn(list(set().union(*(p[1:] for p in pieces)).difference(self.known)))
         found = []
         for text, first, p in zip(texts, firsts, pieces, strict=True):
             try:
