@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wardlake.llm.line_dedup import characters, repeated_lines, within_edits, without_repeated
+from wardlake.llm.line_dedup import repeated_lines, within_edits, without_repeated
 
 
 def distance(a, b):
@@ -53,7 +53,7 @@ def test_edit_distance_of_short_and_long_texts(spark):
              [("", ""), ("", "a"), ("", "abc"), *[("".join(rng.choice("ab") for _ in range(rng.randrange(1, 90))), "") for _ in range(80)]]]
     frame = spark.createDataFrame(pairs, "a string, b string")
     for edits in (1, 2, 3):
-        found = frame.select(within_edits(characters(F.col("a")), characters(F.col("b")), edits)).collect()
+        found = frame.select(within_edits(F.col("a"), F.col("b"), edits)).collect()
         assert [r[0] for r in found] == [distance(a, b) <= edits for a, b in pairs]
 
 
@@ -62,3 +62,11 @@ def test_lines_are_removed(spark):
     kept = docs.join(repeated_lines(docs), "doc_id").select("doc_id", without_repeated(F.col("text"), F.col("repeated"))).collect()
     assert sorted(map(tuple, kept)) == [(1, "a line that is long enough\nb"), (2, "b\nc")]
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_changed_word_is_a_near_copy(spark):
+    """Made-up lines: the longer the line, the more characters may differ."""
+    base = "the quick brown fox jumps over the lazy dog near the old river bank"
+    lines = [base, base.replace("brown", "white"), base.replace("lazy dog", "busy cats"), "all lines of this length may differ", "all limes of that length may differ"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: [x.doc_id for x in r.repeated] for r in repeated_lines(docs).collect()} == {0: [], 1: [0], 2: [], 3: [], 4: [3]}

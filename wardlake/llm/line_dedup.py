@@ -1,11 +1,13 @@
 """Lines that repeat across documents, exactly or within a few edited characters.
 
-A line is split into one segment more than edits are allowed, so at least one
-segment of a near copy is untouched. Every line is indexed by its segments and
-looks for the places where the segments of a line of equal or smaller length
-can lie in it. Candidates whose letter counts differ by more than the edits can
-change are dropped inside the join; a bit-parallel recurrence over the diagonals
-that the edits can reach decides on the others.
+Equal lines are counted once. A line is then cut into one segment more than
+edits are allowed, one half of them placed from its begin and the other from
+its end. Of a near copy, at least one half has fewer edits than segments, so it
+holds an untouched segment that moved by no more characters than there are
+segments between it and that end of the line. Every line is indexed by its
+segments and looks for them at these places. Candidates whose letter counts
+differ by more than the edits can change are dropped inside the join; the edit
+distance decides on the others.
 """
 
 from __future__ import annotations
@@ -16,33 +18,58 @@ from pyspark.sql import functions as F
 from wardlake.llm.tables import components, stored
 
 LETTERS = "eationrsld"
+#: A line may differ in one character of so many, and in so many at most: about a changed word.
+CHARS_PER_EDIT, MOST_EDITS = 10, 6
 
 
-def _segment(length: Column, parts: int, k: int) -> tuple[Column, Column]:
-    """Begin (from 0) and length of the ``k``-th of ``parts`` segments; the last ones take the remainder."""
-    short, longer = F.floor(length / parts), length % parts
-    extra = F.greatest(F.lit(0), longer - (parts - k))
-    return (short * k + extra).cast("int"), (short + (F.lit(k) >= parts - longer).cast("int")).cast("int")
+def _allowed(length: Column, edits: int | None, least: int) -> Column:
+    """Edits between a line of this length and an equally long or longer one."""
+    if edits is None:
+        return F.when(length >= least, F.least(F.floor(length / CHARS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")).otherwise(0)
+    return F.when(length >= max(least, edits + 1), edits).otherwise(0)
 
 
-def _index_keys(line: Column, length: Column, edits: int) -> Column:
-    keys = []
-    for k in range(edits + 1):
-        begin, size = _segment(length, edits + 1, k)
-        keys.append(F.xxhash64(F.substring(line, begin + 1, size), length, F.lit(k)))
-    return F.array(*keys)
+def _places(most: int, moved: bool) -> Column:
+    """For 0 to ``most`` edits, the segments (counted from 0 at the begin, from -1 at the end) and how far each may have moved."""
+    def of(edits: int) -> Column:
+        parts = range(-((edits + 1) // 2), edits // 2 + 1) if edits else ()
+        reach = lambda part: (part if part >= 0 else -part - 1) * moved
+        return F.array(*[F.struct(F.lit(part).alias("part"), F.lit(shift).alias("shift"))
+                         for part in parts for shift in range(-reach(part), reach(part) + 1)]).cast("array<struct<part: int, shift: int>>")
 
+    return F.array(*map(of, range(most + 1)))
 
-def _probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the substrings that can equal a segment of a line ``less`` characters shorter."""
-    keys = []
-    for less in range(edits + 1):
-        for k in range(edits + 1):
-            begin, size = _segment(length - less, edits + 1, k)
-            low, high = max(-k, less - (edits - k)), min(k, less + (edits - k))
-            for shift in range(low, high + 1):
-                keys.append(F.xxhash64(F.substring(line, begin + shift + 1, size), length - less, F.lit(k)))
-    return F.array_distinct(F.array(*keys))
+
+def _segment_size(length: Column, edits: Column) -> Column:
+    """Characters of a segment, with three leading binary digits, so that lines of similar length mostly have the same."""
+    whole = F.floor(length / (edits + 1)).cast("int")
+    return (whole - whole % F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(whole)) - 3, F.lit(0)))).cast("int")
+
+
+def _keys(line: Column, length: Column, size: Column, places: Column) -> Column:
+    def key(place: Column) -> Column:
+        begin = F.when(place["part"] < 0, length).otherwise(0) + place["part"] * size + place["shift"]
+        return F.xxhash64(F.substring(line, begin + 1, size), place["part"], size)
+
+    return F.transform(places, key)
+
+
+def _index_keys(line: Column, length: Column, edits: int | None, least: int) -> Column:
+    allowed = _allowed(length, edits, least)
+    return _keys(line, length, _segment_size(length, allowed), F.get(_places(edits or MOST_EDITS, False), allowed))
+
+
+def _probe_keys(line: Column, length: Column, edits: int | None, least: int) -> Column:
+    """Keys of the substrings that can equal a segment of a near copy of equal or smaller length."""
+    most = edits or MOST_EDITS
+
+    def cut(less: Column) -> Column:
+        allowed = _allowed(length - less, edits, least)
+        return F.struct(F.when(less <= allowed, allowed).otherwise(0).alias("allowed"), _segment_size(length - less, allowed).alias("size"))
+
+    cuts = F.array_distinct(F.transform(F.sequence(F.lit(0), F.least(F.lit(most), length)), cut))
+    places = _places(most, True)
+    return F.array_distinct(F.flatten(F.transform(cuts, lambda c: _keys(line, length, c["size"], F.get(places, c["allowed"])))))
 
 
 def letter_counts(line: Column) -> Column:
@@ -62,118 +89,52 @@ def _counts_apart(a: Column, b: Column) -> Column:
     return total
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether at most ``edits`` inserted, deleted or changed characters turn ``a`` into ``b``, both arrays of characters.
-
-    For each number of edits, a word of bits holds the diagonals that a path can
-    have reached; all diagonals advance by one character of ``b`` at once.
-    """
-    band = (1 << (2 * edits + 1)) - 1
-    first = [1 << edits]
-    for _ in range(edits):
-        first.append((first[-1] | first[-1] << 1) & band)
-
-    def advance(state, j):
-        equal = F.lit(0).cast("bigint")
-        for k in range(2 * edits + 1):
-            same = F.coalesce(F.get(a, j + (k - edits)) == F.get(b, j), F.lit(False))
-            equal = equal.bitwiseOR(F.when(same, F.lit(1 << k).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
-        reached = []
-        for k in range(edits + 1):
-            here = state[f"r{k}"].bitwiseAND(equal)
-            if k:
-                less = state[f"r{k - 1}"]
-                here = here.bitwiseOR(less).bitwiseOR(F.shiftright(less, 1)).bitwiseOR(F.shiftleft(reached[-1], 1)).bitwiseAND(band)
-            reached.append(here)
-        return F.struct(*[r.alias(f"r{k}") for k, r in enumerate(reached)])
-
-    def advance_living(state, j):
-        return F.when(state[f"r{edits}"] == 0, state).otherwise(advance(state, j))
-
-    start = F.struct(*[F.lit(r).cast("bigint").alias(f"r{k}") for k, r in enumerate(first)])
-    last = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, advance_living, lambda s: s[f"r{edits}"])
-    apart = F.size(a) - F.size(b)
-    final = F.when(F.size(b) == 0, F.lit(first[-1]).cast("bigint")).otherwise(last)
-    wanted = F.get(F.array(*[F.lit(1 << k).cast("bigint") for k in range(2 * edits + 1)]), apart + edits)
-    return F.coalesce(final.bitwiseAND(wanted) != 0, F.lit(False))
-
-
-def characters(text: Column) -> Column:
-    return F.filter(F.split(text, ""), lambda c: c != "")
-
-
-def _shared_start(a: Column, b: Column) -> Column:
-    """Length of the equal beginning of two texts, as far as steps of halving size reach."""
-    def further(done, step):
-        fits = (done + step <= F.length(a)) & (done + step <= F.length(b))
-        return done + F.when(fits & (F.substring(a, done + 1, step) == F.substring(b, done + 1, step)), step).otherwise(0)
-
-    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(14, -1, -1)]), F.lit(0), further)
-
-
-def differing_parts(pairs: DataFrame) -> DataFrame:
-    """Cut the equal beginning and end off ``line_a`` and ``line_b``, which leaves their edit distance as it is."""
-    for _ in range(2):
-        pairs = pairs.withColumn("shared", _shared_start(F.col("line_a"), F.col("line_b")))
-        for name in ("line_a", "line_b"):
-            pairs = pairs.withColumn(name, F.reverse(F.substring(name, F.col("shared") + 1, F.length(name))))
-    return pairs.drop("shared")
-
-
-def _line_facts(edits: int):
-    def facts(line: Column, at: Column) -> Column:
-        length = F.length(line)
-        return F.struct(at.alias("at"), F.xxhash64(line).alias("one"), F.xxhash64(F.lit(7), line).alias("two"), length.alias("chars"),
-                        letter_counts(line).alias("letters"), _index_keys(line, length, edits).alias("index"),
-                        _probe_keys(line, length, edits).alias("probes"))
-
-    return facts
+def within_edits(a: Column, b: Column, edits: int | Column, most: int = MOST_EDITS) -> Column:
+    """Whether at most ``edits`` (up to ``most``) inserted, deleted or changed characters turn text ``a`` into ``b``."""
+    return F.levenshtein(a, b, most).between(0, edits)
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+def _near_lines(distinct: DataFrame, edits: int | None, least: int) -> DataFrame:
     """Pairs (``a``, ``b``) of different lines within the edits."""
-    indexed = distinct.select("id", "chars", "letters", F.explode("index").alias("key")).alias("i")
-    probes = distinct.select("id", "chars", "letters", F.explode("probes").alias("key")).alias("p")
-    other = (F.col("p.chars") > F.col("i.chars")) | (F.col("p.id") < F.col("i.id"))
+    facts = ("id", "chars", "letters")
+    indexed = distinct.select(*facts, F.explode(_index_keys(F.col("line"), F.col("chars"), edits, least)).alias("key")).alias("i")
+    probes = distinct.select(*facts, F.explode(_probe_keys(F.col("line"), F.col("chars"), edits, least)).alias("key")).alias("p")
+    allowed, longer = _allowed(F.col("i.chars"), edits, least), F.col("p.chars") - F.col("i.chars")
+    other = ((longer > 0) & (longer <= allowed)) | ((longer == 0) & (F.col("p.id") < F.col("i.id")))
     pairs = stored(probes.join(indexed, (F.col("p.key") == F.col("i.key")) & other & (
-        _counts_apart(F.col("p.letters"), F.col("i.letters")) <= 2 * edits)).select(
-            F.col("p.id").alias("a"), F.col("i.id").alias("b")).where("a <> b").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct.select("id", "first", "one"), "id")
-    wanted = wanted.select("id", "one", F.col("first.doc_id").alias("doc"), F.col("first.at").alias("place"))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    texts = stored(lines.join(wanted.hint("merge"), (F.xxhash64("line") == F.col("one")) & F.col("doc_id").eqNullSafe(F.col("doc")) & (
-        F.col("at") == F.col("place"))).select("id", "line").dropDuplicates(["id"]), "line-texts")
+        _counts_apart(F.col("p.letters"), F.col("i.letters")) <= 2 * allowed)).select(
+            F.col("p.id").alias("a"), F.col("i.id").alias("b")).distinct(), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(distinct.select("id", "line").join(wanted, "id"), "line-texts")
     pairs = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
              .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
-    parts = stored(differing_parts(pairs).select("a", "b", characters(F.col("line_a")).alias("left"), characters(F.col("line_b")).alias("right")),
-                   "line-parts")  # written, so that the recurrence does not split the lines anew at every step
-    return parts.where(within_edits(F.col("left"), F.col("right"), edits)).select("a", "b")
+    allowed = _allowed(F.least(F.length("line_a"), F.length("line_b")), edits, least)
+    return pairs.where(within_edits(F.col("line_a"), F.col("line_b"), allowed, edits or MOST_EDITS)).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, least: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 20) -> DataFrame:
     """Find the lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier line.
 
-    Lines of at least ``least`` characters that are equal or within ``edits``
+    Lines of at least ``least`` characters that are equal or within the allowed
     edits, directly or through other lines, form a class; its first line, by
-    document id and position, stays. Returns per row ``doc_id``, ``n_lines`` and
-    ``repeated``: position (from 0) of each line that repeats another, and the
-    document in which the class's first line stays. Shorter lines never repeat.
-    Null texts have no lines, empty ones have one. Documents without an id come
-    first. Rows that repeat an id are documents of their own. Other columns are
-    ignored.
+    document id and position, stays. Allowed are ``edits`` or, if not given, one
+    for every ten characters of the shorter line, six at most. Returns per row
+    ``doc_id``, ``n_lines`` and ``repeated``: position (from 0) of each line that
+    repeats another, and the document in which the class's first line stays.
+    Shorter lines never repeat. Null texts have no lines, empty ones have one.
+    Documents without an id come first. Rows that repeat an id are documents of
+    their own. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = F.split("text", "\n", -1)
-    rows = stored(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(pieces)).alias("n_lines"),
-        F.filter(F.transform(pieces, _line_facts(edits)), lambda x: x["chars"] >= least).alias("lines")), "lines")
-    lines = rows.select("row", "doc_id", F.explode("lines").alias("line")).select("row", "doc_id", "line.*")
-    distinct = lines.groupBy("one", "two").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "row", "at", "chars", "letters", "index", "probes")).alias("first"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                       F.split(F.col("text").cast("string"), "\n", -1).alias("pieces"))
+    rows = stored(docs.select("row", "doc_id", F.when(F.col("pieces").isNull(), 0).otherwise(F.size("pieces")).alias("n_lines"), "pieces"), "lines")
+    texts = rows.select("row", "doc_id", F.posexplode("pieces").alias("at", "line")).where(F.length("line") >= least)
+    lines = texts.select("row", "doc_id", "at", F.xxhash64("line").alias("one"), F.xxhash64(F.lit(7), "line").alias("two"), "line")
+    distinct = lines.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row", "at", "line")).alias("first"))
     distinct = stored(distinct.select(
         F.monotonically_increasing_id().alias("id"), "one", "two", "n", F.struct("first.doc_id", "first.row", "first.at").alias("first"),
-        "first.chars", "first.letters", "first.index", "first.probes"), "distinct-lines")
-    groups = components(_near_lines(docs, distinct, edits))
+        F.length("first.line").alias("chars"), letter_counts(F.col("first.line")).alias("letters"), "first.line"), "distinct-lines")
+    groups = components(_near_lines(distinct, edits, least))
     named = distinct.select("id", "one", "two", "n", "first").join(groups, F.col("id") == F.col("node"), "left").withColumn(
         "class", F.coalesce("component", "id"))
     classes = named.groupBy("class").agg(F.sum("n").alias("size"), F.min("first").alias("keep")).where("size > 1")

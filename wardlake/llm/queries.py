@@ -38,7 +38,7 @@ def toxicity_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of every document that repeat an earlier line of the corpus, but for one edit at most."""
+    """Lines of every document that repeat an earlier line of the corpus, but for a changed word at most."""
     return line_dedup.repeated_lines(_table(spark, tables_dir, "documents"))
 
 
