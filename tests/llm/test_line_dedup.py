@@ -30,13 +30,13 @@ def test_same_classes_as_all_pairs(spark, edits):
     bases = ["".join(rng.choice("abcdeé ") for _ in range(rng.randrange(4, 40))) for _ in range(12)]
     docs = [(k, "\n".join(edited(rng, rng.choice(bases), rng.randrange(4)) for _ in range(rng.randrange(1, 6)))) for k in range(40)]
     docs += [(100, None), (101, ""), (102, docs[3][1])]
-    lines = [(k, at, line) for k, text in docs if text is not None for at, line in enumerate(text.split("\n")) if len(line) >= 8]
+    lines = [(k, at, line) for k, text in docs if text is not None for at, line in enumerate(text.split("\n")) if line.strip()]
     group = {(k, at): (k, at) for k, at, _ in lines}
     while True:
         before = dict(group)
         for a in lines:
             for b in lines:
-                if a < b and abs(len(a[2]) - len(b[2])) <= edits and distance(a[2], b[2]) <= edits:
+                if a < b and (a[2] == b[2] or min(len(a[2]), len(b[2])) >= 8 and abs(len(a[2]) - len(b[2])) <= edits and distance(a[2], b[2]) <= edits):
                     group[a[:2]] = group[b[:2]] = min(group[a[:2]], group[b[:2]])
         if group == before:
             break
@@ -58,9 +58,9 @@ def test_edit_distance_of_short_and_long_texts(spark):
 
 
 def test_lines_are_removed(spark):
-    docs = spark.createDataFrame([(1, "a line that is long enough\nb"), (2, "b\na line that is long enough\nc")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "a line that is long enough\nb"), (2, "b\n\na line that is long enough\n\nc")], "doc_id long, text string")
     kept = docs.join(repeated_lines(docs), "doc_id").select("doc_id", without_repeated(F.col("text"), F.col("repeated"))).collect()
-    assert sorted(map(tuple, kept)) == [(1, "a line that is long enough\nb"), (2, "b\nc")]
+    assert sorted(map(tuple, kept)) == [(1, "a line that is long enough\nb"), (2, "\n\nc")]
     assert repeated_lines(docs.limit(0)).count() == 0
 
 

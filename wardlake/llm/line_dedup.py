@@ -112,23 +112,23 @@ def _near_lines(distinct: DataFrame, edits: int | None, least: int) -> DataFrame
     return pairs.where(within_edits(F.col("line_a"), F.col("line_b"), allowed, edits or MOST_EDITS)).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = CHARS_PER_EDIT) -> DataFrame:
     """Find the lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier line.
 
-    Lines of at least ``least`` characters that are equal or within the allowed
+    Lines that are equal or, from ``least`` characters on, within the allowed
     edits, directly or through other lines, form a class; its first line, by
     document id and position, stays. Allowed are ``edits`` or, if not given, one
     for every ten characters of the shorter line, six at most. Returns per row
     ``doc_id``, ``n_lines`` and ``repeated``: position (from 0) of each line that
     repeats another, and the document in which the class's first line stays.
-    Shorter lines never repeat. Null texts have no lines, empty ones have one.
+    Lines of white space alone never repeat. Null texts have no lines, empty ones have one.
     Documents without an id come first. Rows that repeat an id are documents of
     their own. Other columns are ignored.
     """
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
                        F.split(F.col("text").cast("string"), "\n", -1).alias("pieces"))
     rows = stored(docs.select("row", "doc_id", F.when(F.col("pieces").isNull(), 0).otherwise(F.size("pieces")).alias("n_lines"), "pieces"), "lines")
-    texts = rows.select("row", "doc_id", F.posexplode("pieces").alias("at", "line")).where(F.length("line") >= least)
+    texts = rows.select("row", "doc_id", F.posexplode("pieces").alias("at", "line")).where(F.regexp_like("line", F.lit(r"\S")))
     lines = texts.select("row", "doc_id", "at", F.xxhash64("line").alias("one"), F.xxhash64(F.lit(7), "line").alias("two"), "line")
     distinct = lines.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row", "at", "line")).alias("first"))
     distinct = stored(distinct.select(
