@@ -79,5 +79,6 @@ def web_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as web archives and list the records that the archives hold."""
     path = fresh_dir(spark, "archives")
     warc.write_archives(_table(spark, tables_dir, "pages"), path)
-    return warc.read_archives(spark, path, payloads=False).where("problem is null").select(
+    whole = F.when(F.col("problem").isNull(), True).otherwise(F.raise_error(F.concat(F.lit("Damaged archive: "), "problem")))
+    return warc.read_archives(spark, path, payloads=False).where(whole).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

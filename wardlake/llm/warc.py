@@ -100,20 +100,20 @@ def _inflated(data: memoryview, begin: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(packed.unused_data)
 
 
-def _parsed(data: memoryview | bytes, begin: int) -> tuple[dict, int]:
+def _parsed(data: bytes, begin: int) -> tuple[dict, int]:
     """Fields and end of the plain record at ``begin``; raises ValueError if a check fails."""
-    head_end = bytes(data[begin:begin + STEP]).find(b"\r\n\r\n")
-    if bytes(data[begin:begin + 5]) != b"WARC/" or head_end < 0:
+    head_end = data.find(b"\r\n\r\n", begin) if data.startswith(b"WARC/", begin) else -1
+    if head_end < 0:
         raise ValueError("no record header")
-    lines = bytes(data[begin:begin + head_end]).decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[begin:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not fields.get("content-length", "").isdigit():
         raise ValueError("no content length")
-    block_begin = begin + head_end + 4
+    block_begin = head_end + 4
     end = block_begin + int(fields["content-length"])
-    if bytes(data[end:end + 4]) != b"\r\n\r\n":
+    if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    block = bytes(data[block_begin:end])
+    block = data[block_begin:end]
     http, _, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
     stated, kind = fields.get("warc-payload-digest", ""), fields.get("warc-type")
     if kind == "response" and stated.startswith("sha1:") and stated[5:] != digest(payload):
@@ -135,7 +135,7 @@ def records(data: bytes) -> Iterator[dict]:
                 content, end = _inflated(view, at)
                 found = _parsed(content, 0)[0] if content else None
             else:
-                found, end = _parsed(view, at)
+                found, end = _parsed(data, at)
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, problem = at, str(error)
