@@ -126,16 +126,21 @@ def _parsed(data: bytes, begin: int) -> tuple[dict, int]:
             "payload_digest": stated.removeprefix("sha1:") or digest(payload), "payload": payload}, end + 4
 
 
-def records(data: bytes) -> Iterator[dict]:
-    """Records of an archive with their ``offset`` and ``length``, and the gaps between them with their ``problem``."""
+def records(data: bytes, packed: bool = True) -> Iterator[dict]:
+    """Records of an archive with their ``offset`` and ``length``, and the gaps between them with their ``problem``.
+
+    What a gzip member holds has the member's offset and length. Without
+    ``packed``, members are not unpacked.
+    """
     view, at, gap, problem = memoryview(data), 0, None, None
     while at < len(data):
         try:
-            if data[at:at + 2] == b"\x1f\x8b":
+            if packed and data[at:at + 2] == b"\x1f\x8b":
                 content, end = _inflated(view, at)
-                found = _parsed(content, 0)[0] if content else None
+                found = records(content, packed=False)
             else:
-                found, end = _parsed(data, at)
+                record_found, end = _parsed(data, at)
+                found = [record_found]
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, problem = at, str(error)
@@ -145,8 +150,8 @@ def records(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        if found:
-            yield found | {"offset": at, "length": end - at}
+        for row in found:
+            yield row | {"offset": at, "length": end - at}
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": problem}
@@ -173,7 +178,7 @@ def _read(payloads: bool):
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """Read all archives under ``path``, plain or packed record by record.
+    """Read all archives under ``path``, plain or packed, as a whole or record by record.
 
     One row per record, and one per quarantined gap: there ``problem`` tells the
     first failed check, ``offset`` and ``length`` the bytes, and the record's
