@@ -197,8 +197,8 @@ def _forward(hmm: Hmm, codes: np.ndarray, state: np.ndarray, keep: np.ndarray |
 def _expect(model: Hmm):
     """Expected transitions and emissions of a task's texts, one row per cell.
 
-    A text that reaches into the next window of its lane is looked back on from
-    the window's end only, which bounds memory for texts of any length.
+    Only the state at each window's begin is kept. Looking back from the lanes'
+    end, one window at a time is computed anew, which bounds memory.
     """
     hmm = Hmm(model.moves.astype(np.float32), model.emits.astype(np.float32))
 
@@ -212,12 +212,15 @@ def _expect(model: Hmm):
             grid, _ = _lanes(texts)
             state = np.zeros((states, len(grid)), dtype=np.float32)
             state[0] = 1
-            for begin in range(0, grid.shape[1], WINDOW):
-                codes = np.ascontiguousarray(grid[:, begin:begin + WINDOW].T)
+            windows = [np.ascontiguousarray(grid[:, begin:begin + WINDOW].T) for begin in range(0, grid.shape[1], WINDOW)]
+            begins = [state]
+            for codes in windows[:-1]:
+                begins.append(_forward(hmm, codes, begins[-1], None)[0])
+            later = np.ones_like(state)
+            for codes, state in zip(reversed(windows), reversed(begins), strict=True):
                 kept = np.empty((len(codes) + 1, *state.shape), dtype=np.float32)
                 kept[0] = state
-                state, scales, emitted = _forward(hmm, codes, state, kept)
-                later = np.ones_like(state)
+                _, scales, emitted = _forward(hmm, codes, state, kept)
                 pairs = np.zeros((states, states), dtype=np.float32)
                 for t in range(len(codes) - 1, -1, -1):
                     seen = later * emitted[:, t]
