@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm import (decontamination, exact_dedup, language_model, line_dedup, mixing, ngram_join, private_data,
-                          token_output, toxicity, warc)
+                          token_output, toxicity, vector_dedup, warc)
 from wardlake.session import fresh_dir, table_path
 
 
@@ -82,3 +82,8 @@ def web_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     whole = F.when(F.col("problem").isNull(), True).otherwise(F.raise_error(F.concat(F.lit("Damaged archive: "), "problem")))
     return warc.read_archives(spark, path, payloads=False).where(whole).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of nine tenths or more."""
+    return vector_dedup.near_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.9)
