@@ -1,5 +1,8 @@
 """Layer writes, catalog registration, landing and the touched-date gold upsert."""
 
+from datetime import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
@@ -89,12 +92,42 @@ def test_touched_date_upsert_equals_full_rebuild(spark, tmp_path):
     silver = bronze_to_silver(bronze.where(old))
     layers.write_silver(silver, str(tmp_path / "silver"))
     layers.write_gold(gold_metrics(silver), str(tmp_path / "gold"))
-    got = layers.upsert_touched_dates(spark, bronze.where(~old), str(tmp_path / "silver"), str(tmp_path / "gold"))
+    got = layers.upsert_touched_dates(spark, bronze.where(~old), str(tmp_path / "silver"), str(tmp_path / "gold"), load="new")
     full = gold_metrics(silver_rows(spark, tables), exact=True).drop(
         "gold_processed_at", "unique_patients", "unique_devices")
     assert _close(got.drop(*GOLD_EXACT_COLUMNS_DROPPED), full)
 
 
+def test_upsert_can_be_repeated_after_a_failure(spark, tmp_path, monkeypatch):
+    tables = data_dir("odd")
+    bronze = bronze_fields(spark, tables)
+    old = F.col("ingestion_time") < F.lit("2025-03-01T00:00:00Z")
+    silver = bronze_to_silver(bronze.where(old))
+    paths = str(tmp_path / "silver"), str(tmp_path / "gold")
+    layers.write_silver(silver, paths[0])
+    layers.write_gold(gold_metrics(silver), paths[1])
+
+    def fail(*_, **__):
+        raise OSError("the gold write failed for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(layers, "write_gold", fail)
+        with pytest.raises(OSError):
+            layers.upsert_touched_dates(spark, bronze.where(~old), *paths, load="new")
+    full = gold_metrics(silver_rows(spark, tables), exact=True).drop("gold_processed_at", "unique_patients", "unique_devices")
+    for _ in range(2):  # the repeated run, and one more
+        got = layers.upsert_touched_dates(spark, bronze.where(~old), *paths, load="new")
+        assert _close(got.drop(*GOLD_EXACT_COLUMNS_DROPPED), full)
+        assert spark.read.parquet(paths[0]).count() == silver_rows(spark, tables).count()
+
+
+def test_processing_times_are_those_given(spark):
+    now = datetime(2025, 4, 1, 6, 30)
+    silver = silver_rows(spark, data_dir("odd"), now)
+    assert [r[0] for r in silver.select("silver_processed_at").distinct().collect()] == [now]
+    assert [r[0] for r in gold_metrics(silver, now).select("gold_processed_at").distinct().collect()] == [now]
+
+
 def _close(a, b):
     keys = ["event_date", "department", "admission_type", "sepsis_risk_category"]
     ra = {tuple(r[k] for k in keys): r for r in a.collect()}

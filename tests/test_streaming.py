@@ -1,16 +1,39 @@
 """Streaming jobs on files landed by the test in two phases with a restart between."""
 
+from datetime import datetime, timezone
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from wardlake.operators.gold import gold_metrics
+from wardlake.operators.silver import bronze_to_silver
 from wardlake.plans.tables import bronze_events, silver_rows
-from wardlake.streaming import audit, layers, silver
+from wardlake.schemas import SILVER_SCHEMA
+from wardlake.sources.files import json_scan
+from wardlake.sources.landing import land_run, saved_schema
+from wardlake.streaming import audit, ingest, layers, silver
 from wardlake.operators.reports import ingest_batch_audit
 
 HOUR = r"year=(\d{4})/month=(\d{2})/day=(\d{2})/hour=(\d{2})"
 
 
+def assert_same_gold(got, full):
+    """All measures of two gold tables agree; distinct counts within the error of an estimate."""
+    keys = ["event_date", "department", "admission_type", "sepsis_risk_category"]
+    rows = [{tuple(r[k] for k in keys): r.asDict() for r in df.drop("gold_processed_at").collect()} for df in (got, full)]
+    assert rows[0].keys() == rows[1].keys()
+    for key, row in rows[0].items():
+        for name, value in row.items():
+            want = rows[1][key][name.replace("estimated_", "")]
+            if isinstance(value, float) and want is not None:
+                assert abs(value - want) <= 1.0001e-4, (key, name)
+            elif name.startswith("estimated_"):
+                assert abs(value - want) <= 1 + 0.06 * want, (key, name)
+            else:
+                assert value == want, (key, name)
+
+
 def _land(events, prefix):
     """Each landing_file's rows as one NDJSON file of its own."""
     named = events.withColumns(
@@ -46,14 +69,9 @@ def test_incremental_gold_equals_full_rebuild(spark, tmp_path):
     for land in _two_phases(spark, tables, bronze):
         land()
         layers.refresh_layers_incrementally(spark, bronze, paths, str(tmp_path / "cp"), max_files_per_trigger=9)
-    got = layers.read_gold(spark, paths.gold)
-    full = gold_metrics(silver_rows(spark, tables), exact=True)
-    keys = ["event_date", "department", "admission_type", "sepsis_risk_category"]
-    assert got.count() == full.count()
-    joined = got.join(full, [got[k].eqNullSafe(full[k]) for k in keys], "full_outer")
-    assert joined.where(got.total_records.isNull() | full.total_records.isNull()).count() == 0
-    assert joined.where(got.total_records != full.total_records).count() == 0
-    assert joined.where(F.abs(got.avg_heart_rate - full.avg_heart_rate) > 1.0001e-4).count() == 0
+    assert_same_gold(layers.read_gold(spark, paths.gold), gold_metrics(silver_rows(spark, tables), exact=True))
+    versions = [len(list(day.iterdir())) for day in Path(paths.state).glob("event_date=*")]
+    assert versions and max(versions) <= 4  # two for each of the two runs
 
 
 def test_stream_audit_equals_batch_audit(spark, tmp_path):
@@ -89,10 +107,6 @@ def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
 
 
 def test_replayed_ingest_keeps_its_number_and_time(spark, tmp_path, monkeypatch):
-    from datetime import datetime, timezone
-
-    from wardlake.streaming import ingest
-
     class Clock(datetime):
         hour_now = 10
 
@@ -105,3 +119,59 @@ def test_replayed_ingest_keeps_its_number_and_time(spark, tmp_path, monkeypatch)
     first = handler._begin(spark, 0)
     Clock.hour_now = 11
     assert handler._begin(spark, 0) == first
+
+
+def test_alerts_are_the_abnormal_silver_rows(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    bronze = str(tmp_path / "bronze")
+    for land in _two_phases(spark, tables, bronze):
+        land()
+        silver.alert_feed(spark, bronze, str(tmp_path / "alerts"), str(tmp_path / "cp"), 40)
+    got = silver.read_alerts(spark, str(tmp_path / "alerts"))
+    want = silver_rows(spark, tables).where("abnormal_vitals_flag = 1").select(got.columns)
+    assert want.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_keeps_events_whose_source_numbers_repeat(spark, tmp_path, monkeypatch):
+    """Two arrivals of made-up records that all claim batch 7 land side by side, also when one is replayed."""
+    class Clock(datetime):
+        hour_now = 10
+
+        @classmethod
+        def now(cls, tz=None):
+            return datetime(2025, 1, 1, cls.hour_now, 59, tzinfo=timezone.utc)
+
+    monkeypatch.setattr(ingest, "datetime", Clock)
+    handler = ingest.IngestBatch(str(tmp_path / "bronze"), str(tmp_path / "ledger"))
+    arrivals = [spark.createDataFrame([(name, 0, "batch_id,ingestion_time,age")] + [(name, k, f"7,2020-01-01T00:00:00Z,{k}") for k in range(1, n + 1)],
+                                      "file_name string, record_no long, record string") for name, n in (("a.csv", 5), ("b.csv", 3))]
+    for at, records in enumerate(arrivals):
+        handler(records, at)
+    Clock.hour_now = 11
+    handler(arrivals[1], 1)  # as after a failure before its commit, an hour later
+    landed = json_scan(spark, str(tmp_path / "bronze"))
+    assert sorted((r.batch_id, r.age) for r in landed.collect()) == sorted([(7, k) for k in range(1, 6)] + [(7, k) for k in range(1, 4)])
+    assert [(r.first_batch, r.records) for r in ingest.read_ledger(spark, str(tmp_path / "ledger")).orderBy("stream_batch").collect()] == [(1, 5), (2, 3)]
+
+
+def test_stream_and_batch_silver_have_the_same_types(spark, tmp_path):
+    """Made-up events with a boolean clinical column, one that is boolean in one landing only, and an unknown column."""
+    bronze = str(tmp_path / "bronze")
+    rows = lambda alert, event: spark.createDataFrame(
+        [(1, 5, "P-1", True, alert, "x", "2025-01-02T03:04:05Z", 1), (2, 6, "P-2", False, alert, None, None, 1)],
+        "csv_row_number long, patient_id long, sim_patient_id string, deterioration_next_12h boolean, "
+        f"nurse_alert {event}, shoe_size string, event_time string, _n int")
+    land_run(rows(True, "boolean"), bronze, "_n", datetime(2025, 1, 2, tzinfo=timezone.utc))
+    land_run(rows("1", "string").withColumn("_n", F.lit(2)), bronze, "_n", datetime(2025, 1, 2, tzinfo=timezone.utc))
+    batch = bronze_to_silver(json_scan(spark, bronze))
+    assert {f.name: f.dataType for f in saved_schema(spark, bronze)} == {f.name: f.dataType for f in json_scan(spark, bronze).schema}
+
+    silver.append_silver(spark, bronze, str(tmp_path / "silver"), str(tmp_path / "cp"))
+    paths = layers.RefreshPaths(str(tmp_path / "refreshed"), str(tmp_path / "gold"))
+    layers.refresh_layers_incrementally(spark, bronze, paths, str(tmp_path / "cp2"))
+    names = [c for c in batch.columns if c != "silver_processed_at" and c != "department"]
+    want = sorted(map(tuple, batch.select(names).collect()), key=str)
+    assert {r.deterioration_next_12h for r in batch.collect()} == {0, 1}
+    for df in (silver.read_stream_silver(spark, str(tmp_path / "silver"), bronze), spark.read.parquet(paths.silver)):
+        assert sorted(map(tuple, df.select(names).collect()), key=str) == want
+    assert "shoe_size" not in SILVER_SCHEMA.fieldNames()

@@ -146,7 +146,8 @@ def ingest_batch_audit(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("landing_file").alias("landing_files"),
         F.max(F.col("ingestion_time").try_cast("timestamp")).alias("last_ingestion_time"))
-    audit = running_total(per_batch, "batch_id", "events", "running_total")
+    # The running total reads the rows twice, one per batch: write them once instead of scanning all events again.
+    audit = running_total(cut_lineage(per_batch), "batch_id", "events", "running_total")
     return audit.select("batch_id", "events", "landing_files", "last_ingestion_time",
                         "running_total").orderBy("batch_id")
 

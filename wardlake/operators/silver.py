@@ -46,7 +46,7 @@ def add_event_time(df: DataFrame, now: datetime | None = None) -> DataFrame:
             "event_date": parse_event_date("event_time"),
         })
     ts = _now_col(now)
-    return df.withColumns({"event_timestamp": ts, "event_date": F.to_date(ts)})
+    return df.withColumns({"event_timestamp": ts, "event_date": F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))})
 
 
 def add_abnormal_vitals_flag(df: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from wardlake.operators import ingest
 from wardlake.operators.silver import bronze_to_silver
-from wardlake.plans.ingest import batch_numbers, iso_utc
+from wardlake.plans.ingest import LANDING_BATCH, batch_numbers, iso_utc
 from wardlake.schemas import DOUBLE_COLUMNS, INT_COLUMNS, SOURCE_COLUMNS
 from wardlake.sources.csv_folder import csv_file_records
 from wardlake.sources.files import json_scan
-from wardlake.sources.landing import land_batches
+from wardlake.sources.landing import land_run
 
 ENVELOPE = ("file_name", "batch_id", "csv_row_number", "sim_patient_id", "ingestion_time")
 
@@ -34,9 +34,10 @@ def text_events(records: DataFrame, now: datetime | None = None) -> DataFrame:
     envelope = [F.col("file_name"), F.col("batch_id"), row.alias("csv_row_number"),
                 ingest.patient_surrogate_key(row).alias("sim_patient_id"),
                 F.lit(iso_utc(now or datetime.now(timezone.utc))).alias("ingestion_time")]
-    others = sorted(names - set(SOURCE_COLUMNS) - set(ENVELOPE))
-    source = [ingest.lookup(F.col("column_names"), F.col("cells"), c).alias(c) for c in (*SOURCE_COLUMNS, *others)]
-    return batch_numbers(aligned, records).select(*envelope, *source)
+    others = {c: f"source_{c}" if c in ENVELOPE and f"source_{c}" not in names else c for c in sorted(names - set(SOURCE_COLUMNS))}
+    source = [ingest.lookup(F.col("column_names"), F.col("cells"), c).alias(name)
+              for c, name in {**{c: c for c in SOURCE_COLUMNS}, **others}.items() if name not in ENVELOPE]
+    return batch_numbers(aligned, records).select(*envelope, *source, F.col("batch_id").alias(LANDING_BATCH))
 
 
 def _number_text(name: str) -> Column:
@@ -49,11 +50,12 @@ def csv_folder_to_silver(spark: SparkSession, folder: str, bronze_prefix: str, n
     """Land the records of all CSV files under ``folder`` as events and refine these into silver.
 
     Text in a number column that is no number becomes NULL. Source columns that
-    the pipeline does not know stay as text; those named like a field of the
-    envelope are left out.
+    the pipeline does not know stay as text; one named like a field of the
+    envelope, such as ``batch_id``, becomes ``source_batch_id``.
     """
+    now = now or datetime.now(timezone.utc)
     events = text_events(csv_file_records(spark, folder), now)
-    land_batches(events, bronze_prefix)
-    landed = json_scan(spark, bronze_prefix, schema=events.schema)
+    land_run(events, bronze_prefix, LANDING_BATCH, now)
+    landed = json_scan(spark, bronze_prefix, schema=events.drop(LANDING_BATCH).schema)
     numbers = {c: _number_text(c) for c in SOURCE_COLUMNS if c in DOUBLE_COLUMNS + INT_COLUMNS}
     return bronze_to_silver(landed.withColumns(numbers), now)

@@ -19,7 +19,7 @@ from wardlake.operators.reports import running_total
 from wardlake.plans.tables import csv_records
 from wardlake.session import fresh_dir
 from wardlake.sources.files import json_scan
-from wardlake.sources.landing import land_batches
+from wardlake.sources.landing import land_run
 
 # Provenance defaults of the ingest.
 DEFAULT_SOURCE_NAME = "Ward Deterioration Feed"
@@ -156,6 +156,9 @@ def batch_numbers(aligned: DataFrame, records: DataFrame, batch_size: int = BATC
                      + F.lit(first_batch)).cast("bigint")).drop("_offset")
 
 
+# The ingest's own number of an event's batch. It names the landing folder and is not landed.
+LANDING_BATCH = "_landing_batch"
+
 ENVELOPE_ORDER = ("source_dataset", "simulation_type", "batch_id", "cycle", "csv_row_number",
                   "sim_patient_id", "ingestion_time")
 
@@ -163,7 +166,7 @@ ENVELOPE_ORDER = ("source_dataset", "simulation_type", "batch_id", "cycle", "csv
 def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
                simulation_type: str = DEFAULT_SIMULATION_TYPE, now: datetime | None = None,
                first_batch: int = 1, aligned: DataFrame | None = None) -> DataFrame:
-    """Bronze events, one per data record of raw CSV ``records``.
+    """Bronze events, one per data record of raw CSV ``records``, and their :data:`LANDING_BATCH`.
 
     Each column of each file is typed from its cleaned values; a column typed
     differently by different files takes the common type (integers and
@@ -171,7 +174,8 @@ def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
     hold stay text. Events carry the envelope
     (provenance, ``csv_row_number``, a pseudonymous ``sim_patient_id``) and
     then the source columns, whose values win over the envelope's where names
-    are equal; batches of 25 are numbered from ``first_batch``.
+    are equal; batches of 25 are numbered from ``first_batch``. The landing batch
+    is that number even where a source value replaces ``batch_id``.
     """
     aligned = aligned if aligned is not None else ingest.aligned_records(records)
     values = ingest.record_cells(aligned).select(
@@ -198,7 +202,7 @@ def csv_events(records: DataFrame, source_name: str = DEFAULT_SOURCE_NAME,
         for name, dtype in sorted(column_types.items()) if name not in envelope
     }
     return numbered.select(*[envelope[c].alias(c) for c in ENVELOPE_ORDER],
-                           *[col.alias(name) for name, col in source.items()])
+                           *[col.alias(name) for name, col in source.items()], F.col("batch_id").alias(LANDING_BATCH))
 
 
 def csv_to_bronze(spark: SparkSession, records: DataFrame, prefix: str,
@@ -208,12 +212,13 @@ def csv_to_bronze(spark: SparkSession, records: DataFrame, prefix: str,
 
     Events land as NDJSON batches of 25 under the hourly folder of the run time.
     """
+    now = now or datetime.now(timezone.utc)
     # Parsed records are read twice (column types, then events): parse once.
     aligned = ingest.aligned_records(records).persist(StorageLevel.MEMORY_AND_DISK)
     events = csv_events(records, source_name, simulation_type, now, first_batch, aligned)
-    land_batches(events, prefix)
+    land_run(events, prefix, LANDING_BATCH, now)
     aligned.unpersist()
-    return json_scan(spark, prefix, schema=events.schema)
+    return json_scan(spark, prefix, schema=events.drop(LANDING_BATCH).schema)
 
 
 def csv_to_bronze_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

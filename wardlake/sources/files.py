@@ -7,6 +7,7 @@ and the published reports are single ordered CSV files.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,24 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def date_folder(path: str, date: date | None, column: str = "event_date") -> str:
+    """Folder of one date in a table partitioned first by ``column``."""
+    return f"{path}/{column}={NULL_PARTITION if date is None else date.isoformat()}"
+
+
+def sub_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in files.listStatus(target) if s.isDirectory()] if files.exists(target) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote earlier in the same run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def read_date_partitions(spark: SparkSession, path: str, dates: Sequence, schema: T.StructType,
                          column: str = "event_date") -> DataFrame:
     """Read only the ``column=<date>`` folders of a table partitioned first by a date.
@@ -118,7 +137,7 @@ def read_date_partitions(spark: SparkSession, path: str, dates: Sequence, schema
     independent of how many dates the table holds. A ``None`` date reads the
     NULL partition. Every listed folder must exist.
     """
-    folders = [f"{path}/{column}={NULL_PARTITION if d is None else d.isoformat()}" for d in dates]
+    folders = [date_folder(path, d, column) for d in dates]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())

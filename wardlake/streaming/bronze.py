@@ -1,8 +1,9 @@
 """Reading landed bronze files as a stream, and running streams to completion.
 
-File streams need a schema, so landed events are read with the known bronze
-schema (:data:`wardlake.schemas.STREAM_SCHEMA`); source columns outside it are
-not carried by the streaming jobs. ``maxFilesPerTrigger`` bounds each
+File streams need a schema. Landed events are read with the fields and types
+that their landing recorded, so a stream sees the same columns as a batch scan of
+the same files. Trees without that record are read with the known bronze fields
+(:data:`wardlake.schemas.STREAM_SCHEMA`). ``maxFilesPerTrigger`` bounds each
 micro-batch, and progress lives in the checkpoint folder so a restarted query
 resumes after the last committed micro-batch.
 """
@@ -17,14 +18,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.schemas import STREAM_SCHEMA
+from wardlake.sources.landing import saved_schema
 
 # Column holding the path of the landed file an event was read from.
 SOURCE_FILE = "landing_file"
 
 
 def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                  schema: T.StructType = STREAM_SCHEMA, with_source_file: bool = False) -> DataFrame:
-    """Landed NDJSON events under ``path`` (any depth) as a streaming DataFrame."""
+                  schema: T.StructType | None = None, with_source_file: bool = False) -> DataFrame:
+    """Landed NDJSON events under ``path`` (any depth) as a streaming DataFrame.
+
+    The schema is read once, when the stream starts.
+    """
+    schema = schema or saved_schema(spark, path) or STREAM_SCHEMA
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.plans.ingest import csv_events
+from wardlake.plans.ingest import LANDING_BATCH, csv_events
 from wardlake.sources.files import write_partitioned_parquet
-from wardlake.sources.landing import land_batches
+from wardlake.sources.landing import land_run
 from wardlake.streaming.bronze import foreach_batch_writer, run_to_completion
 
 CSV_RECORDS_SCHEMA = T.StructType([
@@ -70,12 +70,12 @@ class IngestBatch:
         kwargs = {"source_name": self.source_name} if self.source_name else {}
         events = csv_events(records, now=now, first_batch=first_batch, **kwargs)
         events = events.persist()
-        land_batches(events, self.bronze_prefix)
+        land_run(events, self.bronze_prefix, LANDING_BATCH, now)
         summary = events.agg(
-            F.min("batch_id").alias("first_batch"),
-            (F.max("batch_id") - F.min("batch_id") + 1).alias("batches"),
+            F.min(LANDING_BATCH).alias("first_batch"),
+            (F.max(LANDING_BATCH) - F.min(LANDING_BATCH) + 1).alias("batches"),
             F.count(F.lit(1)).alias("records"),
-            F.max("ingestion_time").alias("ingestion_time"),
+            F.lit(now.strftime("%Y-%m-%dT%H:%M:%SZ")).alias("ingestion_time"),
         ).where(F.col("records") > 0).withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
         write_partitioned_parquet(summary, self.ledger_path, ("stream_batch",), replace_all=False)
         events.unpersist()
