@@ -18,15 +18,14 @@ def test_median_of_even_count_is_mean_of_middle(spark):
     assert exact_medians(df, ["x"]) == {"x": 2.5}
 
 
-@pytest.mark.parametrize("final_rows,buckets", [(100_000, 1024), (7, 4), (1, 2)])
-def test_kth_values_match_sorting(spark, final_rows, buckets):
+def test_kth_values_match_sorting(spark):
     rng = random.Random(7)
     values = [rng.choice([rng.random() * 100, float(rng.randint(0, 5)), -3.25]) for _ in range(500)]
     values += [42.0] * 200  # one value holding a large share of the rows
     df = spark.createDataFrame([(v,) for v in values], "x double")
     long = long_values(df, ["x"])
     ranks = [0, 1, 250, 349, 350, 699]
-    got = kth_values(long, {"x": ranks}, buckets=buckets, final_rows=final_rows)
+    got = kth_values(long, {"x": ranks})
     ordered = sorted(values)
     assert [got[("x", k)] for k in ranks] == [ordered[k] for k in ranks]
 

@@ -1,89 +1,38 @@
 """Exact order statistics (k-th smallest values) without sorting a column in one task.
 
 Spark's exact ``median``/``percentile`` keep every value of a group in one
-aggregation buffer. Here a bracket ``[lo, hi]`` around each wanted rank is
-narrowed by histograms instead: each round scans the data once and counts,
-per wanted rank, the values below the bracket and the values in each of
-``buckets`` equal-width slices of it (a table of at most ``buckets`` rows per
-rank). The slice holding the rank becomes the next bracket. Once a bracket
-holds at most ``final_rows`` values (or a single value), the exact k-th value
-is read from the distinct values inside it.
+aggregation buffer. Here equal values are counted first, so a value that fills
+half of a column is one row. The counts are dealt into ranges of values and
+summed up within each range; a small table with the size of every range says how
+many values lie before it. One path serves inputs of every size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
-DEFAULT_FINAL_ROWS = 100_000
-MAX_ROUNDS = 16
-
-
-@dataclass
-class _Bracket:
-    lo: float
-    hi: float
-    inside: int
-
-
-def _bracket_table(spark: SparkSession, brackets: dict) -> DataFrame:
-    rows = [(g, int(k), float(b.lo), float(b.hi)) for (g, k), b in brackets.items()]
-    return spark.createDataFrame(rows, "_g string, _rank long, _lo double, _hi double")
+from wardlake.session import cut_lineage
 
 
-def kth_values(long: DataFrame, ranks: dict[str, list[int]], buckets: int = DEFAULT_BUCKETS,
-               final_rows: int = DEFAULT_FINAL_ROWS) -> dict[tuple[str, int], float]:
+def kth_values(long: DataFrame, ranks: dict[str, list[int]]) -> dict[tuple[str, int], float]:
     """Exact k-th smallest values (0-based ``ranks``) per group.
 
-    ``long`` has columns ``group`` (string) and ``value`` (double, no NULLs).
-    Returns ``{(group, rank): value}``. Ranks must be below the group's count.
+    ``long`` has columns ``group`` (string) and ``value`` (no NULLs). Returns
+    ``{(group, rank): value}``. Ranks must be below the group's count.
     """
-    spark = long.sparkSession
-    stats = {r["group"]: r for r in long.groupBy("group").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"),
-        F.count(F.lit(1)).alias("n")).collect()}
-    brackets = {(g, k): _Bracket(stats[g]["lo"], stats[g]["hi"], stats[g]["n"])
-                for g, ks in ranks.items() for k in ks}
-    for _ in range(MAX_ROUNDS):
-        open_ = {key: b for key, b in brackets.items() if b.inside > final_rows and b.lo < b.hi}
-        if not open_:
-            break
-        table = F.broadcast(_bracket_table(spark, open_))
-        joined = long.join(table, long["group"] == table["_g"]).where(F.col("value") <= F.col("_hi"))
-        width = F.col("_hi") - F.col("_lo")
-        slot = F.when(F.col("value") < F.col("_lo"), F.lit(-1)).otherwise(
-            F.least(F.floor((F.col("value") - F.col("_lo")) / width * buckets), F.lit(buckets - 1)))
-        hist = (joined.groupBy("_g", "_rank", slot.alias("_slot"))
-                .agg(F.count(F.lit(1)).alias("_n")).collect())
-        by_key: dict = {}
-        for r in hist:
-            by_key.setdefault((r["_g"], r["_rank"]), {})[r["_slot"]] = r["_n"]
-        for key, b in open_.items():
-            counts = by_key.get(key, {})
-            seen = counts.get(-1, 0)
-            w = (b.hi - b.lo) / buckets
-            for s in range(buckets):
-                n = counts.get(s, 0)
-                if seen + n > key[1]:
-                    lo = b.lo + s * w
-                    hi = b.hi if s == buckets - 1 else min(b.hi, b.lo + (s + 1) * w)
-                    brackets[key] = _Bracket(lo, hi, n)
-                    break
-                seen += n
-    table = F.broadcast(_bracket_table(spark, brackets))
-    joined = long.join(table, long["group"] == table["_g"])
-    under = joined.where(F.col("value") < F.col("_lo")).groupBy("_g", "_rank").agg(
-        F.count(F.lit(1)).alias("_below"))
-    inside = (joined.where(F.col("value").between(F.col("_lo"), F.col("_hi")))
-              .groupBy("_g", "_rank", "value").agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy("_g", "_rank").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = inside.withColumn("_cum", F.sum("_n").over(w)).join(under, ["_g", "_rank"], "left")
-    start = F.coalesce(F.col("_below"), F.lit(0)) + F.col("_cum") - F.col("_n")
-    picked = cum.where((start <= F.col("_rank")) & (F.col("_rank") < start + F.col("_n")))
-    return {(r["_g"], r["_rank"]): r["value"] for r in picked.select("_g", "_rank", "value").collect()}
+    counts = long.groupBy("group", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Written once, so that both uses below see the same ranges.
+    ranged = cut_lineage(counts.repartitionByRange("group", "value").withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("group", "range").agg(F.sum("n").alias("size")).select(
+        "group", "range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    wanted = long.sparkSession.createDataFrame([(g, k) for g, ks in ranks.items() for k in ks], "group string, rank long")
+    through = F.col("before") + F.sum("n").over(Window.partitionBy("group", "range").orderBy("value"))
+    found = (ranged.join(sizes, ["group", "range"]).withColumn("through", through)
+             .join(F.broadcast(wanted), "group")  # a few ranks per group
+             .where((F.col("rank") < F.col("through")) & (F.col("rank") >= F.col("through") - F.col("n"))))
+    return {(r["group"], r["rank"]): r["value"] for r in found.select("group", "rank", "value").collect()}
 
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:

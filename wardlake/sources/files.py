@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def json_scan(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
               columns: Sequence[str] | None = None) -> DataFrame:
-    """Read every NDJSON file under ``path``, at any depth.
+    """Read every NDJSON file under ``path`` (or several), at any depth.
 
     Without ``schema`` one union schema is inferred from all files (a full
     extra pass; pass a schema on large inputs). Directory names such as
