@@ -14,6 +14,7 @@ from wardlake.llm.decontamination import build_index, contamination
 from wardlake.llm.mixing import mixture
 from wardlake.llm.ngram_join import ngram_groups
 from wardlake.llm.queries import tokenizer_file
+from wardlake.llm.tables import freed_shuffles
 from wardlake.llm.token_output import read_tokens, write_tokens
 from wardlake.llm.toxicity import train_toxicity, without_toxic
 from wardlake.session import fresh_dir, table_path
@@ -64,6 +65,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for name, stage in STAGES:
         path = fresh_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, tables_dir).write.parquet(path)
+        with freed_shuffles(spark):
+            stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

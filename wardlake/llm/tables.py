@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.session import fresh_dir
+from wardlake.sources.files import remove_folder
 
 
 #: Makes Spark delete the shuffle files of a job as soon as it ends.
@@ -39,12 +40,6 @@ def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller wrote earlier in the same run."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-
-
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected ``edges`` (``a``, ``b``).
 

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.tables import remove_folder
+from wardlake.llm.tables import freed_shuffles, stored
 from wardlake.llm.words import slices
 from wardlake.session import fresh_dir
+from wardlake.sources.files import remove_folder
 
 MOST_PIECES = 500_000
 #: Byte lengths of the four values that a control byte describes.
@@ -51,7 +52,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # such strings are ordinary text inside a document
         self.model = self.tokenizer.model
         self.known: dict[str, bytes | None] = {}
         self.words: dict[str, bytes] = {}
@@ -177,10 +177,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     vocabulary = spark.read.parquet(f"{path}/vocabulary").toPandas()
     ranks = np.zeros(int(vocabulary["token"].max()) + 1 if len(vocabulary) else 1, dtype=np.uint32)
     ranks[vocabulary["token"]] = vocabulary["rank"]
-    (raw.repartitionByRange("id").sortWithinPartitions("id")
-     .mapInArrow(_packed(ranks), "id bigint, n_tokens bigint, control binary, data binary")
-     .withColumn("shard", F.spark_partition_id()).write.parquet(f"{path}/documents"))
+    # Packed first, since only the packed ids then cross the network.
+    packed_path = fresh_dir(spark, "packed-tokens")
+    packed = stored(raw.mapInArrow(_packed(ranks), "id bigint, n_tokens bigint, control binary, data binary"), "packed-tokens", packed_path)
     remove_folder(spark, raw_path)
+    with freed_shuffles(spark):
+        (packed.repartitionByRange("id").sortWithinPartitions("id")
+         .withColumn("shard", F.spark_partition_id()).write.parquet(f"{path}/documents"))
+    remove_folder(spark, packed_path)
 
 
 def _decoded(tokens: np.ndarray, summary: bool):
