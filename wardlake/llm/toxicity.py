@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.tables import stored
@@ -108,15 +108,21 @@ def _training_hits(vocabulary: np.ndarray):
     return hits
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_per_label: int = 6000, most_words: int = 1000,
+def significantly_toxic(toxic: Column, clean: Column, ratio: float) -> Column:
+    """Whether the count in toxic texts exceeds the one in ``ratio`` times fewer clean texts by over 2.5 standard errors."""
+    return toxic - clean * ratio > 2.5 * F.sqrt(toxic + clean * ratio * ratio)
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_per_label: int = 6000,
                    rounds: int = 400) -> ToxicityModel:
     """Fit the model to ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
     At most ``most_per_label`` documents of each label are used, chosen by a
     hash of their ids. Equal texts and most near copies count once, so that the
     copies of one mislabelled text do not teach its words. The shares of the
-    labels are weighted back. Words get a weight if they stand behind many
-    different words in toxic texts.
+    labels are weighted back. Words get a weight if they stand behind
+    significantly more different words in toxic texts than three times their
+    rate in clean ones allows, so that more labelled texts admit more words.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     shares = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -132,8 +138,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_per_label: int = 600
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -12.0, 0.99 if n.get(1) else 0.01)
     words = (sample.mapInArrow(_word_contexts, "word bigint, before bigint, toxic bigint").distinct()
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-             .withColumn("excess", F.col("toxic") / n[1] - 3 * F.col("clean") / n[0])
-             .where("toxic >= 4 and excess > 0.02").orderBy(F.desc("excess"), "word").limit(most_words).toPandas())
+             .where(significantly_toxic(F.col("toxic"), 3 * F.col("clean"), n[1] / n[0])).select("word").toPandas())
     vocabulary = np.sort(words["word"].to_numpy(np.int64).view(np.uint64))
     hits = sample.mapInArrow(_training_hits(vocabulary),
                              "toxic int, sentences bigint, sentence array<bigint>, word array<bigint>").toPandas()
