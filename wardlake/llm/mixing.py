@@ -44,6 +44,18 @@ def source_targets(sizes: DataFrame, share: float, most: float, weights: tuple[i
             .select("source", "source_size", "target"))
 
 
+def with_buckets(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the ``bucket`` of each ``key``.
+
+    Buckets follow the order of the keys and are measured by the source's
+    ``mean_key``. With qualities from 0.05 to 1, none gets more than about a
+    two-hundredth of a large source, whatever its quality.
+    """
+    means = sources.select(F.col("source").alias("_source"), "mean_key")
+    bucket = F.floor(F.col("key") / (F.col("key") + F.col("mean_key")) * BUCKETS)
+    return rows.join(means, F.col("source").eqNullSafe(F.col("_source"))).withColumn("bucket", bucket).drop("_source", "mean_key")
+
+
 def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = (5, 2, 1), seed: int = 1,
             quality: Column | None = None) -> DataFrame:
     """Decide how often each document (``doc_id``, ``text``, ``source``) is taken.
@@ -59,10 +71,11 @@ def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tup
     rows = docs.select("doc_id", "source", size.alias("size"), "text").select(
         "doc_id", "source", "size", F.greatest(F.lit(0.05), F.coalesce(quality if quality is not None else plain_quality(
             F.col("text"), F.col("size")), F.lit(0.5))).alias("quality"), uniform.alias("uniform"))
-    rows = stored(rows.select("doc_id", "source", "size", (-F.log("uniform") / F.col("quality")).alias("key"))
-                  .withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * BUCKETS)), "sizes")
+    rows = stored(rows.select("doc_id", "source", "size", (-F.log("uniform") / F.col("quality")).alias("key")), "sizes")
+    sources = stored(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("key").alias("mean_key")), "sources")
+    rows = with_buckets(rows, sources)
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), share, most, weights)
+    targets = source_targets(sources.drop("mean_key"), share, most, weights)
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     budget = stored(
         buckets.withColumn("before", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0))).alias("b")
