@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.tables import components, stored
 from wardlake.llm.words import cut_words, mix, shingle_sets, slices
+from wardlake.session import fresh_dir
+from wardlake.sources.files import remove_folder
 
 #: Parity words beyond those that differing n-grams can change and those that chance leaves empty.
 SPARE = 2
@@ -166,8 +168,10 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: s
     columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketches(size, percent), SKETCH), "sketches")
-    alike = sketches.where("n_shingles > 0 and id is not null").groupBy("sign_a", "sign_b", "n_shingles").agg(
+    spark, sketch_path, set_path = docs.sparkSession, fresh_dir(docs.sparkSession, "sketches"), fresh_dir(docs.sparkSession, "ngram-sets")
+    sketches = stored(texts.mapInArrow(_sketches(size, percent), SKETCH), "sketches", sketch_path)
+    plain = stored(sketches.drop("words"), "set-signatures")
+    alike = plain.where("n_shingles > 0 and id is not null").groupBy("sign_a", "sign_b", "n_shingles").agg(
         F.min("id").alias("first"), F.count("*").alias("copies"))
     alike = stored(alike, "sets")
 
@@ -177,13 +181,16 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: s
     clusters = components(shared.where("lead < id").select(F.col("id").alias("a"), F.col("lead").alias("b")))
     members = stored(clusters.join(alike, F.col("node") == F.col("first"))
                      .select("node", "component", "copies", "n_shingles"), "members")
+    remove_folder(spark, sketch_path)  # by far the largest table here
     extent = members.groupBy("component").agg(F.greatest(
         F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     sets = (texts.join(members.hint("merge"), F.col("id") == F.col("node"))  # members grow with the corpus
             .dropDuplicates(["id"])
             .select("id", "copies", F.col("component").alias("cluster"), "text")
-            .mapInArrow(_ngram_sets(size), "id bigint, copies bigint, cluster bigint, ngrams binary")
+            .mapInArrow(_ngram_sets(size), "id bigint, copies bigint, cluster bigint, ngrams binary"))
+    # Stored here, so that the texts' exchange is gone before the sets are dealt out.
+    sets = (stored(sets, "ngram-sets", set_path)
             .join(extent, F.col("cluster") == F.col("component"))
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
             .select("*", other.alias("other"))
@@ -191,6 +198,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: s
                     "block", "copies", "id", "ngrams"))
     found = stored(sets.groupBy("cluster", "low", "high").applyInArrow(
         _linked(percent), "id bigint, root bigint, links bigint"), "links")
+    remove_folder(spark, set_path)
 
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -198,7 +206,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: s
                      .join(counts, F.col("first") == F.col("id"), "left")
                      .select("sign_a", "sign_b", "n_shingles", F.coalesce("component", "first").alias("component_id"),
                              (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
-    plain = sketches.drop("words").withColumn("linkable", F.expr("if(id is null or n_shingles = 0, null, n_shingles)"))
+    plain = plain.withColumn("linkable", F.expr("if(id is null or n_shingles = 0, null, n_shingles)"))
     return plain.join(classes.withColumnRenamed("n_shingles", "linkable"), ["sign_a", "sign_b", "linkable"], "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
