@@ -56,3 +56,12 @@ def test_rows_without_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c")], "doc_id long, text string")
     assert sorted(map(tuple, ngram_groups(docs).collect()), key=str) == [(3, 1, 3, 0), (None, 1, None, 0), (None, 1, None, 0)]
     assert ngram_groups(docs.limit(0)).count() == 0
+
+
+def test_repeated_ids_with_different_texts(spark):
+    """Made-up rows: the second text of id 1 alone links with id 5."""
+    words = [f"w{k}" for k in range(60)]
+    rows = [(1, "some other text of a few words"), (1, " ".join(words)), (5, " ".join(words[:-2])), (7, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, ngram_groups(docs).collect()))
+    assert found == [(1, 3, 1, 0), (1, 56, 1, 1), (5, 54, 1, 1), (7, 1, 7, 0)]

@@ -7,10 +7,11 @@ The set is XOR-hashed into a sketch of parity words: every n-gram flips one
 word of the sketch, so the number of words in which two sketches differ is at
 most the size of the symmetric difference. For a band of set sizes the rule
 above allows a difference of at most ``d``, hence linked sets agree in at least
-one of ``d + 1`` words (pigeonhole principle). Documents that share a word fall
-into one cluster; inside clusters a finer sketch of single bits rules out most
-pairs and the n-grams themselves decide on the rest. No link is lost, and what
-crosses the network grows with the documents, not with their pairs.
+one of ``d + 1`` words (pigeonhole principle). Sets of one band and the next that
+share a word of it fall into one cluster. Clusters keep to their band, so that
+passages shared by texts of all lengths do not chain them together. Inside
+clusters a finer sketch of single bits rules out most pairs and the n-grams
+themselves decide on the rest. No link is lost.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ SPARE = 2
 #: N-grams and documents that one comparison task holds of a cluster, at about this number for each side.
 BLOCK_NGRAMS, BLOCK_DOCS = 1_000_000, 2_000
 
-SKETCH = "id bigint, n_shingles bigint, sign_a bigint, sign_b bigint, words array<bigint>"
-SETS = "cluster bigint, low int, high int, block int, copies bigint, id bigint, ngrams binary"
+SKETCH = "id bigint, hash bigint, n_shingles bigint, sign_a bigint, sign_b bigint, n_below int, words array<bigint>"
+CLUSTERS = "array<struct<cluster: bigint, above: boolean, blocks: int>>"
 
 
 class Bands:
@@ -59,9 +60,9 @@ class Bands:
         return SPARE + math.ceil(2 * words * math.exp(-self.edges[band] / words))
 
 
-def parity_words(ngrams: np.ndarray, bands: Bands) -> np.ndarray:
-    """Keys of the sketch words of a sorted set, in the band of its size and in the one below."""
-    keys = [np.zeros(0, dtype=np.uint64)]
+def parity_words(ngrams: np.ndarray, bands: Bands) -> tuple[np.ndarray, int]:
+    """Keys of the sketch words of a sorted set, first those in the band below its own, and the number of these."""
+    keys, below = [np.zeros(0, dtype=np.uint64)], 0
     own = bands.band(len(ngrams)) if len(ngrams) else -1
     for band in range(max(0, own - 1), own + 1):
         allowed = bands.most_different(band)
@@ -77,23 +78,27 @@ def parity_words(ngrams: np.ndarray, bands: Bands) -> np.ndarray:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), where)
             words, where = np.concatenate([words, 0 * empty]), np.concatenate([where, empty])
         keys.append(mix(mix(words) + where * np.uint64(1 << 20) + np.uint64(band)))
-    return np.concatenate(keys)
+        below += len(words) if band < own else 0
+    return np.concatenate(keys), below
 
 
 def _sketches(size: int, percent: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in slices(batches, "text"):
-            counts, signs, keys = [], [], []
+            counts, signs, keys, below = [], [], [], []
             for ngrams in shingle_sets(cut_words(batch.column("text")), size):
                 counts.append(len(ngrams))
                 signs.append((np.bitwise_xor.reduce(ngrams), np.add.reduce(mix(ngrams), dtype=np.uint64)))
-                keys.append(parity_words(ngrams, bands).view(np.int64))
+                words, n_below = parity_words(ngrams, bands)
+                keys.append(words.view(np.int64))
+                below.append(n_below)
             a, b = np.array(signs, dtype=np.uint64).view(np.int64).T
             words = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(a), pa.array(b), words],
-                ["id", "n_shingles", "sign_a", "sign_b", "words"])
+                [batch.column("id"), batch.column("hash"), pa.array(counts, pa.int64()), pa.array(a), pa.array(b),
+                 pa.array(below, pa.int32()), words],
+                ["id", "hash", "n_shingles", "sign_a", "sign_b", "n_below", "words"])
 
     return sketch
 
@@ -109,11 +114,12 @@ def _ngram_sets(size: int):
 
 def _linked(percent: int):
     def linked(table: pa.Table) -> pa.Table:
-        """Rows (id, its root in the forest of links found here, number of documents it links to here)."""
+        """Rows (set, its root in the forest of links found here, number of documents it links to here)."""
         sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table.column("ngrams")]
         order = np.argsort([len(s) for s in sets], kind="stable")
         sets = [sets[i] for i in order]
-        ids, copies, block = (table.column(c).to_numpy()[order] for c in ("id", "copies", "block"))
+        ids, copies, block = (table.column(c).to_numpy()[order] for c in ("set", "copies", "block"))
+        smaller = len(sets) - np.count_nonzero(table.column("above").to_numpy())  # larger ones meet each other in their own band
         across = table.column("low")[0] != table.column("high")[0]
         sizes = np.array([len(s) for s in sets])
         bits = 1 << int(np.clip(int(4 * sizes[-1]).bit_length(), 10, 16))
@@ -129,7 +135,7 @@ def _linked(percent: int):
                 k = root[k]
             return k
 
-        for k in range(len(sets) - 1):
+        for k in range(smaller):
             end = int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right"))
             near = np.arange(k + 1, end)
             if across:
@@ -150,7 +156,7 @@ def _linked(percent: int):
                 for j in good:
                     x, y = top(k), top(j)
                     root[max(x, y)] = min(x, y)
-        return pa.table({"id": ids, "root": ids[[top(k) for k in range(len(sets))]], "links": links})
+        return pa.table({"set": ids, "root": ids[[top(k) for k in range(len(sets))]], "links": links})
 
     return linked
 
@@ -164,49 +170,56 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: s
     ``n_links`` (rows it links to). Texts are lower-cased (A-Z) and cut at
     white space. A text with fewer than ``size`` words is one n-gram; null and
     empty texts have none and link with nothing. Rows with equal sets link with
-    each other. A row without an id is counted and grouped with nothing. Other
+    each other. Rows that repeat an id with different texts link each by its own
+    text. A row without an id is counted and grouped with nothing. Other
     columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
+    texts = texts.withColumn("hash", F.xxhash64("text"))
     spark, sketch_path, set_path = docs.sparkSession, fresh_dir(docs.sparkSession, "sketches"), fresh_dir(docs.sparkSession, "ngram-sets")
     sketches = stored(texts.mapInArrow(_sketches(size, percent), SKETCH), "sketches", sketch_path)
-    plain = stored(sketches.drop("words"), "set-signatures")
-    alike = plain.where("n_shingles > 0 and id is not null").groupBy("sign_a", "sign_b", "n_shingles").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies"))
-    alike = stored(alike, "sets")
-
-    shared = (sketches.where("size(words) > 0").join(alike.select("first"), F.col("id") == F.col("first"), "left_semi")
-              .select("id", F.explode("words").alias("word"))
-              .withColumn("lead", F.min("id").over(Window.partitionBy("word"))))
-    clusters = components(shared.where("lead < id").select(F.col("id").alias("a"), F.col("lead").alias("b")))
-    members = stored(clusters.join(alike, F.col("node") == F.col("first"))
-                     .select("node", "component", "copies", "n_shingles"), "members")
+    plain = stored(sketches.select("id", "n_shingles", "sign_a", "sign_b"), "set-signatures")
+    alike = sketches.where("n_shingles > 0 and id is not null").groupBy("sign_a", "sign_b", "n_shingles").agg(
+        F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("copies"))
+    alike = stored(alike.select(F.monotonically_increasing_id().alias("set"), "first.id", "first.hash", "copies",
+                                "n_shingles", "sign_a", "sign_b"), "sets")
+
+    # A set takes part in its own band as node 2 * set and in the band below as the node after that.
+    shared = (sketches.where("size(words) > 0").join(alike.select("set", "id", "hash"), ["id", "hash"])
+              .select("set", "n_below", F.posexplode("words").alias("at", "word"))
+              .select("word", (2 * F.col("set") + (F.col("at") < F.col("n_below")).cast("int")).alias("node"))
+              .withColumn("lead", F.min("node").over(Window.partitionBy("word"))))
+    clusters = components(shared.where("lead < node").select(F.col("node").alias("a"), F.col("lead").alias("b")))
+    members = stored(clusters.select(F.shiftright("node", 1).alias("set"), F.col("component").alias("cluster"),
+                                     (F.col("node") % 2 == 1).alias("above"))
+                     .join(alike.select("set", "id", "hash", "copies", "n_shingles"), "set"), "members")
     remove_folder(spark, sketch_path)  # by far the largest table here
-    extent = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sets = (texts.join(members.hint("merge"), F.col("id") == F.col("node"))  # members grow with the corpus
-            .dropDuplicates(["id"])
-            .select("id", "copies", F.col("component").alias("cluster"), "text")
-            .mapInArrow(_ngram_sets(size), "id bigint, copies bigint, cluster bigint, ngrams binary"))
+    extent = members.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"),
+        F.bool_and("above").alias("idle")).where("not idle")
+    members = members.join(extent, "cluster").groupBy("id", "hash", "set", "copies").agg(
+        F.collect_list(F.struct("cluster", "above", "blocks")).alias("clusters"))  # two at most
+    sets = (texts.join(members.hint("merge"), ["id", "hash"])  # members grow with the corpus
+            .dropDuplicates(["id", "hash"]).select("set", "copies", "clusters", "text")
+            .mapInArrow(_ngram_sets(size), f"set bigint, copies bigint, clusters {CLUSTERS}, ngrams binary"))
     # Stored here, so that the texts' exchange is gone before the sets are dealt out.
-    sets = (stored(sets, "ngram-sets", set_path)
-            .join(extent, F.col("cluster") == F.col("component"))
-            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-            .select("*", other.alias("other"))
+    sets = (stored(sets, "ngram-sets", set_path).select("*", F.inline("clusters"))
+            .withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
             .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "copies", "id", "ngrams"))
+                    "block", "above", "copies", "set", "ngrams"))
     found = stored(sets.groupBy("cluster", "low", "high").applyInArrow(
-        _linked(percent), "id bigint, root bigint, links bigint"), "links")
+        _linked(percent), "set bigint, root bigint, links bigint"), "links")
     remove_folder(spark, set_path)
 
-    groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = stored(alike.join(groups, F.col("first") == F.col("node"), "left")
-                     .join(counts, F.col("first") == F.col("id"), "left")
-                     .select("sign_a", "sign_b", "n_shingles", F.coalesce("component", "first").alias("component_id"),
+    groups = components(found.select(F.col("set").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "set")
+    groups = stored(alike.select("set", "id").join(groups, "set"), "linked-sets")
+    groups = groups.join(groups.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("set", "component_id")
+    classes = stored(alike.join(groups, "set", "left")
+                     .join(found.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
+                     .select("sign_a", "sign_b", F.col("n_shingles").alias("linkable"), F.coalesce("component_id", "id").alias("component_id"),
                              (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
     plain = plain.withColumn("linkable", F.expr("if(id is null or n_shingles = 0, null, n_shingles)"))
-    return plain.join(classes.withColumnRenamed("n_shingles", "linkable"), ["sign_a", "sign_b", "linkable"], "left").select(
+    return plain.join(classes, ["sign_a", "sign_b", "linkable"], "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
