@@ -32,7 +32,7 @@ from wardlake.sources.files import remove_folder
 #: Parity words beyond those that differing n-grams can change and those that chance leaves empty.
 SPARE = 2
 #: N-grams and documents that one comparison task holds of a cluster, at about this number for each side.
-BLOCK_NGRAMS, BLOCK_DOCS = 3_000_000, 4_000
+BLOCK_NGRAMS, BLOCK_DOCS = 2_000_000, 4_000
 
 SKETCH = "id bigint, hash bigint, n_shingles bigint, sign_a bigint, sign_b bigint, n_below int, words array<bigint>"
 CLUSTERS = "array<struct<cluster: bigint, above: boolean, blocks: int>>"

@@ -25,7 +25,8 @@ from wardlake.llm.words import slices
 from wardlake.session import fresh_dir
 from wardlake.sources.files import remove_folder
 
-MOST_PIECES = 500_000
+#: Pieces that an encoder remembers and bytes of text that it cuts at once: about 250 MB of a Python worker's memory.
+MOST_PIECES, CUT_BYTES = 300_000, 1 << 20
 #: Byte lengths of the four values that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + np.uint8(1)
 
@@ -126,7 +127,7 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 def _tokenized(path: str, end_id: int):
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path), np.array([end_id], dtype="<u4").tobytes()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CUT_BYTES):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([x + end for x in encode(texts)], pa.binary())], ["id", "ids"])
