@@ -73,18 +73,18 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, date: st
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the smallest id is a response and the others refer to it. A null html
-    is an empty payload. Pages without an id are responses. Other columns are
-    not written.
+    is an empty payload. Pages without an id are responses. Rows that repeat an
+    id are pages of their own. Other columns are not written.
     """
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
-                         F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("html"))
+                         F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("html")).withColumn("payload", F.sha1("html"))
     payloads = stored(pages.where(F.col("page_id").isNotNull() & (F.octet_length("html") >= least_revisit))
-                      .select("page_id", F.sha1("html").alias("payload")), "payloads")
+                      .select("page_id", "payload"), "payloads")
     firsts = stored(payloads.groupBy("payload").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "first-pages")
-    revisits = payloads.join(firsts, "payload").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    revisits = payloads.join(firsts, "payload").where("page_id > refers_to").distinct()
     # The text sink ends every row with the separator: here, with the zero byte that each member lacks.
-    (pages.join(revisits, "page_id", "left").mapInArrow(_members(date), "value binary")
+    (pages.join(revisits, ["page_id", "payload"], "left").drop("payload").mapInArrow(_members(date), "value binary")
      .select(F.col("value").cast("string").alias("value"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
