@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from wardlake.llm import line_dedup
 from wardlake.llm.line_dedup import repeated_lines, within_edits, without_repeated
 
 
@@ -70,3 +71,21 @@ def test_a_changed_word_is_a_near_copy(spark):
     lines = [base, base.replace("brown", "white"), base.replace("lazy dog", "busy cats"), "all lines of this length may differ", "all limes of that length may differ"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert {r.doc_id: [x.doc_id for x in r.repeated] for r in repeated_lines(docs).collect()} == {0: [], 1: [0], 2: [], 3: [], 4: [3]}
+
+
+def test_lines_of_one_template_do_not_meet_in_pairs(spark, monkeypatch):
+    """Made-up orders: twice as many lines of one template give about twice as many comparisons, not four times."""
+    compared = []
+    verified = line_dedup._verified
+
+    def counted(pairs, *others):
+        compared[-1] += pairs.count()
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    for n in (300, 600):
+        compared.append(0)
+        text = "\n".join(f"Order number {k} has been shipped to the address that you gave" for k in range(1000, 1000 + n))
+        rows = repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+        assert len(rows[0].repeated) == n - 1
+    assert compared[1] < 3 * compared[0] and compared[1] < 600 * 20

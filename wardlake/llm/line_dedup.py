@@ -6,20 +6,28 @@ its end. Of a near copy, at least one half has fewer edits than segments, so it
 holds an untouched segment that moved by no more characters than there are
 segments between it and that end of the line. Every line is indexed by its
 segments and looks for them at these places. Candidates whose letter counts
-differ by more than the edits can change are dropped inside the join; the edit
-distance decides on the others.
+differ by more than the edits can change are dropped inside the join; a
+bit-parallel edit distance over the diagonals that the edits can reach decides
+on the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.tables import components, stored
+from wardlake.session import fresh_dir
+from wardlake.sources.files import remove_folder
 
 LETTERS = "eationrsld"
 #: A line may differ in one character of so many, and in so many at most: about a changed word.
 CHARS_PER_EDIT, MOST_EDITS = 10, 6
+#: Bands of line lengths, of about equally many lines, that are searched one after another.
+BANDS = 4
 
 
 def _allowed(length: Column, edits: int | None, least: int) -> Column:
@@ -89,29 +97,133 @@ def _counts_apart(a: Column, b: Column) -> Column:
     return total
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _reversed_rests(texts: Column) -> Column:
+    """Texts ``a`` and ``b`` reversed, without their equal beginning as far as steps of halving size reach."""
+    def further(done: Column, step: Column) -> Column:
+        fits = done + step <= F.least(F.length(texts["a"]), F.length(texts["b"]))
+        same = F.substring(texts["a"], done + 1, step) == F.substring(texts["b"], done + 1, step)
+        return done + F.when(fits & same, step).otherwise(0)
+
+    shared = F.aggregate(F.array(*[F.lit(1 << k) for k in range(10, -1, -1)]), F.lit(0), further)
+    return _once(shared, lambda n: F.struct(*[
+        F.reverse(F.substring(texts[name], n + 1, F.length(texts[name]))).alias(name) for name in ("a", "b")]))
+
+
+def _distance(a: Column, b: Column, most: int) -> Column:
+    """Edit distance of two arrays of characters if it is at most ``most``, else any larger number.
+
+    Of the table of distances between beginnings of ``a`` and ``b``, only the
+    ``most`` cells on either side of the diagonal matter. Two words of bits tell
+    where the distance rises or falls from cell to cell, and one character of
+    ``b`` renews them all at once. The sum runs along the diagonal that ends in
+    the last cell.
+    """
+    long = lambda number: F.lit(number).cast("bigint")
+    apart = F.size(a) - F.size(b)
+
+    def advance(state: Column, char: Column) -> Column:
+        equal = reduce(Column.bitwiseOR, [
+            F.when(F.get(a, state["at"] + (k - most)) == char, long(1 << k)).otherwise(long(0)) for k in range(2 * most + 1)])
+        rises, falls = state["rises"], state["falls"]
+
+        def renewed(free: Column) -> Column:
+            """``free`` marks the cells that cost no more than their neighbour on the diagonal."""
+            right, below = falls.bitwiseOR(F.bitwise_not(free.bitwiseOR(rises))), F.shiftrightunsigned(free, 1)
+            return F.struct(
+                (state["at"] + 1).alias("at"),
+                free.bitwiseAND(rises).bitwiseOR(F.bitwise_not(below.bitwiseOR(right))).alias("rises"),
+                below.bitwiseAND(right).alias("falls"),
+                (state["cost"] + 1 - F.getbit(free, apart + most)).cast("int").alias("cost"))
+
+        free = _once(equal, lambda e: (e.bitwiseAND(rises) + rises).bitwiseXOR(rises).bitwiseOR(e).bitwiseOR(falls))
+        return F.when(state["cost"] > most, state).otherwise(_once(free, renewed))
+
+    start = F.struct(F.lit(0).alias("at"), long(-1 << most).alias("rises"), long((1 << most) - 1).alias("falls"), F.abs(apart).alias("cost"))
+    return F.aggregate(b, start, advance, lambda state: state["cost"])
+
+
 def within_edits(a: Column, b: Column, edits: int | Column, most: int = MOST_EDITS) -> Column:
     """Whether at most ``edits`` (up to ``most``) inserted, deleted or changed characters turn text ``a`` into ``b``."""
-    return F.levenshtein(a, b, most).between(0, edits)
+    characters = lambda text: F.filter(F.split(text, ""), lambda c: c != "")
 
+    def decided(rests: Column) -> Column:
+        near = F.lit(False)
+        for k in range(1, most + 1):
+            near = F.when(F.lit(edits) == k, _distance(rests["a"], rests["b"], k) <= k).otherwise(near)
+        return F.when(F.abs(F.size(rests["a"]) - F.size(rests["b"])) <= edits, near).otherwise(False)
 
-def _near_lines(distinct: DataFrame, edits: int | None, least: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of different lines within the edits."""
-    facts = ("id", "chars", "letters")
-    indexed = distinct.select(*facts, F.explode(_index_keys(F.col("line"), F.col("chars"), edits, least)).alias("key")).alias("i")
-    probes = distinct.select(*facts, F.explode(_probe_keys(F.col("line"), F.col("chars"), edits, least)).alias("key")).alias("p")
-    allowed, longer = _allowed(F.col("i.chars"), edits, least), F.col("p.chars") - F.col("i.chars")
-    other = ((longer > 0) & (longer <= allowed)) | ((longer == 0) & (F.col("p.id") < F.col("i.id")))
-    pairs = stored(probes.join(indexed, (F.col("p.key") == F.col("i.key")) & other & (
-        _counts_apart(F.col("p.letters"), F.col("i.letters")) <= 2 * allowed)).select(
-            F.col("p.id").alias("a"), F.col("i.id").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(distinct.select("id", "line").join(wanted, "id"), "line-texts")
-    pairs = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
+    middles = _once(_once(F.struct(a.alias("a"), b.alias("b")), _reversed_rests), _reversed_rests)
+    return (a == b) | _once(_once(middles, lambda m: F.struct(characters(m["a"]).alias("a"), characters(m["b"]).alias("b"))), decided)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, edits: int | None, least: int) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose lines are within the edits."""
+    pairs = (pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+             .join(lines.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
     allowed = _allowed(F.least(F.length("line_a"), F.length("line_b")), edits, least)
     return pairs.where(within_edits(F.col("line_a"), F.col("line_b"), allowed, edits or MOST_EDITS)).select("a", "b")
 
 
+def _near_lines(distinct: DataFrame, edits: int | None, least: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different lines within the edits that connect the same lines as all such pairs.
+
+    The lines of a segment and length have a lead, with which every line that
+    probes the segment is compared first. Only lines that the leads leave
+    unconnected are then compared with each other. Segments are looked up for
+    one band of line lengths after another, so that only one band's substrings
+    are on disk at a time.
+    """
+    spark, most = distinct.sparkSession, edits or MOST_EDITS
+    facts = ("id", "chars", "letters")
+    long_enough = distinct.where(_allowed(F.col("chars"), edits, least) > 0)
+    cuts = sorted({int(c) for c in long_enough.approxQuantile("chars", [k / BANDS for k in range(1, BANDS)], 0.01)})
+    used, places, rest, links = [], [], [], []
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        used.append(fresh_dir(spark, name))
+        return stored(df, name, used[-1])
+
+    for low, high in zip([0, *cuts], [*cuts, 1 << 31], strict=True):
+        band = long_enough.where((F.col("chars") >= low) & (F.col("chars") < high + most))
+        indexed = kept(band.where(F.col("chars") < high).select(
+            *facts, F.explode(_index_keys(F.col("line"), F.col("chars"), edits, least)).alias("key")), "segments")
+        leads = indexed.groupBy("key", F.col("chars").alias("size")).agg(
+            F.min(F.struct("id", "letters")).alias("lead"), F.count("*").alias("lines"))
+        probes = band.select(*facts, F.explode(_probe_keys(F.col("line"), F.col("chars"), edits, least)).alias("key"))
+        met = kept(probes.join(leads, "key").where(
+            (F.col("chars") - F.col("size")).between(0, _allowed(F.col("size"), edits, least))
+            & ((F.col("id") != F.col("lead.id")) | (F.col("lines") > 1))), "line-places")
+        pairs = met.where((F.col("id") != F.col("lead.id")) & (
+            _counts_apart(F.col("letters"), F.col("lead.letters")) <= 2 * _allowed(F.col("size"), edits, least))).select(
+                F.col("id").alias("a"), F.col("lead.id").alias("b")).distinct()
+        links.append(stored(_verified(pairs, band, edits, least), "lead-links"))
+        crowded = met.where("lines > 1").select("key", "size", "lead", *facts)
+        places.append(crowded.drop("lead"))
+        rest.append(indexed.join(crowded.select("key", F.col("size").alias("chars"), "lead.id").distinct()
+                                 .withColumnRenamed("id", "lead"), ["key", "chars"]).where("id <> lead").drop("lead"))
+
+    links = reduce(DataFrame.unionByName, links)
+    groups = stored(components(links), "lead-groups").withColumnRenamed("node", "id")
+    grouped = lambda df: df.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    others = kept(grouped(reduce(DataFrame.unionByName, rest)), "other-lines")
+    kinds = others.select("key", F.col("chars").alias("size"), F.col("group").alias("other")).distinct()
+    wanted = grouped(reduce(DataFrame.unionByName, places)).join(kinds, ["key", "size"]).where(F.col("group") != F.col("other")).alias("p")
+    allowed = _allowed(F.col("i.chars"), edits, least)
+    pairs = kept(wanted.join(others.alias("i"), (F.col("p.key") == F.col("i.key")) & (F.col("p.size") == F.col("i.chars")) & (
+        F.col("p.other") == F.col("i.group")) & ((F.col("p.chars") > F.col("i.chars")) | (F.col("p.id") < F.col("i.id"))) & (
+            _counts_apart(F.col("p.letters"), F.col("i.letters")) <= 2 * allowed)).select(
+                F.col("p.id").alias("a"), F.col("i.id").alias("b")).distinct(), "line-pairs")
+    found = stored(_verified(pairs, long_enough, edits, least).unionByName(links), "line-links")
+    for path in used:
+        remove_folder(spark, path)
+    return found
+
+
 def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = CHARS_PER_EDIT) -> DataFrame:
     """Find the lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier line.
 
