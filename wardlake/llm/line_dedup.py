@@ -161,12 +161,11 @@ def within_edits(a: Column, b: Column, edits: int | Column, most: int = MOST_EDI
     return (a == b) | _once(_once(middles, lambda m: F.struct(characters(m["a"]).alias("a"), characters(m["b"]).alias("b"))), decided)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, edits: int | None, least: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose lines are within the edits."""
+def _verified(pairs: DataFrame, lines: DataFrame, near: Column) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose lines ``line_a`` and ``line_b`` are ``near``."""
     pairs = (pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
              .join(lines.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
-    allowed = _allowed(F.least(F.length("line_a"), F.length("line_b")), edits, least)
-    return pairs.where(within_edits(F.col("line_a"), F.col("line_b"), allowed, edits or MOST_EDITS)).select("a", "b")
+    return pairs.where(near).select("a", "b")
 
 
 def _near_lines(distinct: DataFrame, edits: int | None, least: int) -> DataFrame:
@@ -180,6 +179,11 @@ def _near_lines(distinct: DataFrame, edits: int | None, least: int) -> DataFrame
     """
     spark, most = distinct.sparkSession, edits or MOST_EDITS
     facts = ("id", "chars", "letters")
+    # Long expressions, which are the same in every band, are built once.
+    segments = F.explode(_index_keys(F.col("line"), F.col("chars"), edits, least)).alias("key")
+    substrings = F.explode(_probe_keys(F.col("line"), F.col("chars"), edits, least)).alias("key")
+    alike = _counts_apart(F.col("letters"), F.col("other_letters")) <= 2 * _allowed(F.col("size"), edits, least)
+    near = within_edits(F.col("line_a"), F.col("line_b"), _allowed(F.least(F.length("line_a"), F.length("line_b")), edits, least), most)
     long_enough = distinct.where(_allowed(F.col("chars"), edits, least) > 0)
     cuts = sorted({int(c) for c in long_enough.approxQuantile("chars", [k / BANDS for k in range(1, BANDS)], 0.01)})
     used, places, rest, links = [], [], [], []
@@ -190,18 +194,16 @@ def _near_lines(distinct: DataFrame, edits: int | None, least: int) -> DataFrame
 
     for low, high in zip([0, *cuts], [*cuts, 1 << 31], strict=True):
         band = long_enough.where((F.col("chars") >= low) & (F.col("chars") < high + most))
-        indexed = kept(band.where(F.col("chars") < high).select(
-            *facts, F.explode(_index_keys(F.col("line"), F.col("chars"), edits, least)).alias("key")), "segments")
+        indexed = kept(band.where(F.col("chars") < high).select(*facts, segments), "segments")
         leads = indexed.groupBy("key", F.col("chars").alias("size")).agg(
             F.min(F.struct("id", "letters")).alias("lead"), F.count("*").alias("lines"))
-        probes = band.select(*facts, F.explode(_probe_keys(F.col("line"), F.col("chars"), edits, least)).alias("key"))
+        probes = band.select(*facts, substrings)
         met = kept(probes.join(leads, "key").where(
             (F.col("chars") - F.col("size")).between(0, _allowed(F.col("size"), edits, least))
             & ((F.col("id") != F.col("lead.id")) | (F.col("lines") > 1))), "line-places")
-        pairs = met.where((F.col("id") != F.col("lead.id")) & (
-            _counts_apart(F.col("letters"), F.col("lead.letters")) <= 2 * _allowed(F.col("size"), edits, least))).select(
-                F.col("id").alias("a"), F.col("lead.id").alias("b")).distinct()
-        links.append(stored(_verified(pairs, band, edits, least), "lead-links"))
+        pairs = met.where("id <> lead.id").withColumn("other_letters", F.col("lead.letters")).where(alike).select(
+            F.col("id").alias("a"), F.col("lead.id").alias("b")).distinct()
+        links.append(stored(_verified(pairs, band, near), "lead-links"))
         crowded = met.where("lines > 1").select("key", "size", "lead", *facts)
         places.append(crowded.drop("lead"))
         rest.append(indexed.join(crowded.select("key", F.col("size").alias("chars"), "lead.id").distinct()
@@ -210,15 +212,14 @@ def _near_lines(distinct: DataFrame, edits: int | None, least: int) -> DataFrame
     links = reduce(DataFrame.unionByName, links)
     groups = stored(components(links), "lead-groups").withColumnRenamed("node", "id")
     grouped = lambda df: df.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-    others = kept(grouped(reduce(DataFrame.unionByName, rest)), "other-lines")
-    kinds = others.select("key", F.col("chars").alias("size"), F.col("group").alias("other")).distinct()
-    wanted = grouped(reduce(DataFrame.unionByName, places)).join(kinds, ["key", "size"]).where(F.col("group") != F.col("other")).alias("p")
-    allowed = _allowed(F.col("i.chars"), edits, least)
-    pairs = kept(wanted.join(others.alias("i"), (F.col("p.key") == F.col("i.key")) & (F.col("p.size") == F.col("i.chars")) & (
-        F.col("p.other") == F.col("i.group")) & ((F.col("p.chars") > F.col("i.chars")) | (F.col("p.id") < F.col("i.id"))) & (
-            _counts_apart(F.col("p.letters"), F.col("i.letters")) <= 2 * allowed)).select(
-                F.col("p.id").alias("a"), F.col("i.id").alias("b")).distinct(), "line-pairs")
-    found = stored(_verified(pairs, long_enough, edits, least).unionByName(links), "line-links")
+    others = kept(grouped(reduce(DataFrame.unionByName, rest)).select(
+        "key", F.col("chars").alias("size"), F.col("group").alias("other"), F.col("id").alias("other_id"),
+        F.col("letters").alias("other_letters")), "other-lines")
+    wanted = (grouped(reduce(DataFrame.unionByName, places)).join(others.select("key", "size", "other").distinct(), ["key", "size"])
+              .where(F.col("group") != F.col("other")))
+    pairs = kept(wanted.join(others, ["key", "size", "other"]).where("chars > size or id < other_id").where(alike).select(
+        F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), "line-pairs")
+    found = stored(_verified(pairs, long_enough, near).unionByName(links), "line-links")
     for path in used:
         remove_folder(spark, path)
     return found
