@@ -65,3 +65,23 @@ def test_repeated_ids_with_different_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted(map(tuple, ngram_groups(docs).collect()))
     assert found == [(1, 3, 1, 0), (1, 56, 1, 1), (5, 54, 1, 1), (7, 1, 7, 0)]
+
+
+def test_only_sets_that_may_link_are_dealt_out_whole(spark, monkeypatch):
+    """Invented texts that share a passage of two thirds, of which only two link."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SKETCHES", 8)
+    tables = {}
+
+    def stored(df, name, path=None):
+        tables[name] = kept(df, name, path)
+        return tables[name]
+
+    kept = ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", stored)
+    passage = " ".join(f"p{k}" for k in range(400))
+    rows = [(n, f"{passage} " + " ".join(f"w{n}x{k}" for k in range(200))) for n in range(40)]
+    rows.append((40, rows[7][1] + " end"))
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links)
+             for r in ngram_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == expected(rows, 5, 80)
+    assert {r.id for r in tables["members"].collect()} == {7, 40}

@@ -10,14 +10,16 @@ above allows a difference of at most ``d``, hence linked sets agree in at least
 one of ``d + 1`` words (pigeonhole principle). Sets of one band and the next that
 share a word of it fall into one cluster. Clusters keep to their band, so that
 passages shared by texts of all lengths do not chain them together. Inside
-clusters a finer sketch of single bits rules out most pairs and the n-grams
-themselves decide on the rest. No link is lost.
+clusters a finer sketch of single bits rules out most pairs. The remaining ones
+form much smaller clusters, in which the n-grams themselves decide, so only sets
+that very likely link are dealt out whole. No link is lost.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,15 @@ from wardlake.sources.files import remove_folder
 
 #: Parity words beyond those that differing n-grams can change and those that chance leaves empty.
 SPARE = 2
+#: Parts in which the words of all sketches are compared, so that only one part at a time is exchanged on disk.
+WORD_PARTS = 3
 #: N-grams and documents that one comparison task holds of a cluster, at about this number for each side.
 BLOCK_NGRAMS, BLOCK_DOCS = 2_000_000, 4_000
+#: The same for tasks that compare sketches of bits, in bytes and documents.
+BLOCK_BYTES, BLOCK_SKETCHES = 16_000_000, 8_000
 
-SKETCH = "id bigint, hash bigint, n_shingles bigint, sign_a bigint, sign_b bigint, n_below int, words array<bigint>"
+SKETCH = ("id bigint, hash bigint, n_shingles bigint, sign_a bigint, sign_b bigint, n_below int, words array<bigint>, "
+          "flips binary")
 CLUSTERS = "array<struct<cluster: bigint, above: boolean, blocks: int>>"
 
 
@@ -82,23 +89,57 @@ def parity_words(ngrams: np.ndarray, bands: Bands) -> tuple[np.ndarray, int]:
     return np.concatenate(keys), below
 
 
+def bit_flips(ngrams: np.ndarray) -> bytes:
+    """Parity of the n-grams that fall on each bit of a sketch with more than four bits an n-gram, up to 65,536."""
+    bits = 1 << min(max((4 * len(ngrams)).bit_length(), 10), 16)
+    odd = np.bincount((ngrams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def folded(flips: bytes, length: int) -> np.ndarray:
+    """The sketch of ``length`` bytes of the same set."""
+    return np.bitwise_xor.reduce(np.frombuffer(flips, dtype=np.uint64).reshape(-1, length // 8), axis=0)
+
+
+class Forest:
+    """Groups of the numbers below ``size``, each named by its smallest member."""
+
+    def __init__(self, size: int):
+        self.root = np.arange(size)
+
+    def top(self, k: int) -> int:
+        while self.root[k] != k:
+            self.root[k] = self.root[self.root[k]]
+            k = self.root[k]
+        return k
+
+    def join(self, k: int, others: np.ndarray) -> None:
+        for j in others:
+            x, y = self.top(k), self.top(j)
+            self.root[max(x, y)] = min(x, y)
+
+    def tops(self) -> list[int]:
+        return [self.top(k) for k in range(len(self.root))]
+
+
 def _sketches(size: int, percent: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in slices(batches, "text"):
-            counts, signs, keys, below = [], [], [], []
+            counts, signs, keys, below, flips = [], [], [], [], []
             for ngrams in shingle_sets(cut_words(batch.column("text")), size):
                 counts.append(len(ngrams))
                 signs.append((np.bitwise_xor.reduce(ngrams), np.add.reduce(mix(ngrams), dtype=np.uint64)))
                 words, n_below = parity_words(ngrams, bands)
                 keys.append(words.view(np.int64))
                 below.append(n_below)
+                flips.append(bit_flips(ngrams))
             a, b = np.array(signs, dtype=np.uint64).view(np.int64).T
             words = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("hash"), pa.array(counts, pa.int64()), pa.array(a), pa.array(b),
-                 pa.array(below, pa.int32()), words],
-                ["id", "hash", "n_shingles", "sign_a", "sign_b", "n_below", "words"])
+                 pa.array(below, pa.int32()), words, pa.array(flips, pa.binary())],
+                ["id", "hash", "n_shingles", "sign_a", "sign_b", "n_below", "words", "flips"])
 
     return sketch
 
@@ -112,6 +153,28 @@ def _ngram_sets(size: int):
     return sets
 
 
+def _likely(percent: int):
+    def likely(table: pa.Table) -> pa.Table:
+        """Edges (node, its root) between the sets of two blocks that may link by their sketches of bits."""
+        table = table.sort_by("n_shingles")
+        sizes, nodes, block = (table.column(c).to_numpy() for c in ("n_shingles", "node", "block"))
+        flips = [x.as_py() for x in table.column("flips")]
+        length = min(map(len, flips))
+        flips = np.stack([folded(x, length) for x in flips])
+        across = table.column("low")[0] != table.column("high")[0]
+        forest = Forest(len(sizes))
+        for k in np.flatnonzero(nodes % 2 == 0):  # larger ones meet each other in their own band
+            end = int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right"))
+            apart = np.bitwise_count(flips[k + 1:end] ^ flips[k]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (sizes[k + 1:end] + sizes[k]) * (100 - percent)
+            if across:
+                near &= block[k + 1:end] != block[k]
+            forest.join(k, k + 1 + np.flatnonzero(near))
+        return pa.table({"a": nodes, "b": nodes[forest.tops()]}).filter(pa.array(np.array(forest.tops()) != np.arange(len(nodes))))
+
+    return likely
+
+
 def _linked(percent: int):
     def linked(table: pa.Table) -> pa.Table:
         """Rows (set, its root in the forest of links found here, number of documents it links to here)."""
@@ -122,19 +185,9 @@ def _linked(percent: int):
         smaller = len(sets) - np.count_nonzero(table.column("above").to_numpy())  # larger ones meet each other in their own band
         across = table.column("low")[0] != table.column("high")[0]
         sizes = np.array([len(s) for s in sets])
-        bits = 1 << int(np.clip(int(4 * sizes[-1]).bit_length(), 10, 16))
-        flips = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-        for k, s in enumerate(sets):
-            odd = (np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)
-            flips[k] = np.packbits(odd).view(np.uint64)
-        root, links = np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64)
-
-        def top(k: int) -> int:
-            while root[k] != k:
-                root[k] = root[root[k]]
-                k = root[k]
-            return k
-
+        flips = [bit_flips(s) for s in sets]
+        flips = np.stack([folded(x, len(flips[0])) for x in flips])
+        forest, links = Forest(len(sets)), np.zeros(len(sets), dtype=np.int64)
         for k in range(smaller):
             end = int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right"))
             near = np.arange(k + 1, end)
@@ -153,14 +206,46 @@ def _linked(percent: int):
                 good = part[100 * shared >= percent * (sizes[part] + sizes[k] - shared)]
                 links[k] += copies[good].sum()
                 links[good] += copies[k]
-                for j in good:
-                    x, y = top(k), top(j)
-                    root[max(x, y)] = min(x, y)
-        return pa.table({"set": ids, "root": ids[[top(k) for k in range(len(sets))]], "links": links})
+                forest.join(k, good)
+        return pa.table({"set": ids, "root": ids[forest.tops()], "links": links})
 
     return linked
 
 
+def _sharing(sketches: DataFrame, sets: DataFrame, part: int) -> DataFrame:
+    """Edges between sets that share a word of their sketches, among one part of all words.
+
+    A set takes part in its own band as node ``2 * set`` and in the band below as the node after that.
+    """
+    mine = lambda word: F.pmod(word, F.lit(WORD_PARTS)) == part
+    words = sketches.where("size(words) > 0").select(
+        "id", "hash", F.filter("words", mine).alias("words"),
+        F.size(F.filter(F.slice("words", F.lit(1), F.col("n_below")), mine)).alias("n_below"))
+    shared = (words.join(sets.select("set", "id", "hash"), ["id", "hash"])
+              .select("set", "n_below", F.posexplode("words").alias("at", "word"))
+              .select("word", (2 * F.col("set") + (F.col("at") < F.col("n_below")).cast("int")).alias("node"))
+              .withColumn("lead", F.min("node").over(Window.partitionBy("word"))))
+    return stored(shared.where("lead < node").select(F.col("node").alias("a"), F.col("lead").alias("b")), "shared-words")
+
+
+def _dealt(sets: DataFrame, key: str) -> DataFrame:
+    """Deal each set to every pair of its cluster's ``blocks`` that its own block is in."""
+    return (sets.withColumn("block", F.pmod(F.xxhash64(key), "blocks").cast("int"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+
+
+def _likely_edges(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that join the nodes of each cluster which may link by their sketches of bits."""
+    nodes = clusters.withColumn("set", F.shiftright("node", 1)).join(sets.select("set", "n_shingles", "flips"), "set")
+    extent = nodes.groupBy("component").agg(F.greatest(
+        F.ceil(F.sum(F.length("flips")) / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_SKETCHES)).cast("int").alias("blocks"),
+        F.bool_and(F.col("node") % 2 == 1).alias("idle")).where("not idle")
+    dealt = nodes.join(extent, "component").transform(_dealt, "node").select(
+        "component", "low", "high", "block", "node", "n_shingles", "flips")
+    return stored(dealt.groupBy("component", "low", "high").applyInArrow(_likely(percent), "a bigint, b bigint"), "likely-links")
+
+
 def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Group the documents that link, directly or through others.
@@ -180,20 +265,16 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: s
     sketches = stored(texts.mapInArrow(_sketches(size, percent), SKETCH), "sketches", sketch_path)
     plain = stored(sketches.select("id", "n_shingles", "sign_a", "sign_b"), "set-signatures")
     alike = sketches.where("n_shingles > 0 and id is not null").groupBy("sign_a", "sign_b", "n_shingles").agg(
-        F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("copies"))
+        F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("copies"), F.any_value("flips").alias("flips"))
     alike = stored(alike.select(F.monotonically_increasing_id().alias("set"), "first.id", "first.hash", "copies",
-                                "n_shingles", "sign_a", "sign_b"), "sets")
+                                "n_shingles", "sign_a", "sign_b", "flips"), "sets")
 
-    # A set takes part in its own band as node 2 * set and in the band below as the node after that.
-    shared = (sketches.where("size(words) > 0").join(alike.select("set", "id", "hash"), ["id", "hash"])
-              .select("set", "n_below", F.posexplode("words").alias("at", "word"))
-              .select("word", (2 * F.col("set") + (F.col("at") < F.col("n_below")).cast("int")).alias("node"))
-              .withColumn("lead", F.min("node").over(Window.partitionBy("word"))))
-    clusters = components(shared.where("lead < node").select(F.col("node").alias("a"), F.col("lead").alias("b")))
+    clusters = components(reduce(DataFrame.unionByName, [_sharing(sketches, alike, part) for part in range(WORD_PARTS)]))
+    remove_folder(spark, sketch_path)  # by far the largest table here
+    clusters = components(_likely_edges(clusters, alike, percent))
     members = stored(clusters.select(F.shiftright("node", 1).alias("set"), F.col("component").alias("cluster"),
                                      (F.col("node") % 2 == 1).alias("above"))
                      .join(alike.select("set", "id", "hash", "copies", "n_shingles"), "set"), "members")
-    remove_folder(spark, sketch_path)  # by far the largest table here
     extent = members.groupBy("cluster").agg(F.greatest(
         F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"),
         F.bool_and("above").alias("idle")).where("not idle")
@@ -204,10 +285,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: s
             .mapInArrow(_ngram_sets(size), f"set bigint, copies bigint, clusters {CLUSTERS}, ngrams binary"))
     # Stored here, so that the texts' exchange is gone before the sets are dealt out.
     sets = (stored(sets, "ngram-sets", set_path).select("*", F.inline("clusters"))
-            .withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
-            .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "above", "copies", "set", "ngrams"))
+            .transform(_dealt, "set").select("cluster", "low", "high", "block", "above", "copies", "set", "ngrams"))
     found = stored(sets.groupBy("cluster", "low", "high").applyInArrow(
         _linked(percent), "set bigint, root bigint, links bigint"), "links")
     remove_folder(spark, set_path)
