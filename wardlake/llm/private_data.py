@@ -39,7 +39,6 @@ HEX_BEFORE, HEX_AFTER = r"[A-Fa-f][0-9A-Fa-f]*-$", r"^-[0-9A-Fa-f]*[A-Fa-f]"
 SPAN = "struct<begin: int, end: int, found: string>"
 FEATURES = ("digits", "groups", "longest", "spaces", "dots", "dashes", "brackets", "at_sign", "letters", "checksum", "small_parts",
             "context", "word_before", "word_after")
-MOST_EXAMPLES = 20_000
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -124,24 +123,26 @@ def _harmless(proposal: Column, text: Column) -> Column:
 
 def _accepted(proposals: DataFrame) -> DataFrame:
     """Undecided proposals (null ``label``) that the trees accept; none if there is nothing to learn from."""
-    columns = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES]
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        proposals.select("row", "kind", "begin", "end", "label", F.xxhash64("row", "begin", "end").alias("draw"), *columns))
-    finds, harmless = (ready.where(F.col("label") == k).orderBy("draw").limit(MOST_EXAMPLES // 2) for k in (1, 0))
-    examples = stored(finds.unionByName(harmless).select("features", "label", "draw"), "examples")
-    train, kept_apart = examples.where("pmod(draw, 4) > 0"), examples.where("pmod(draw, 4) = 0")
+    ready = proposals.select("row", "kind", "begin", "end", "label", F.xxhash64("row", "begin", "end").alias("draw"),
+                             *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    # Examples that look alike are one row with their number as its weight.
+    examples = stored(ready.where("label is not null").groupBy(*FEATURES, "label", (F.pmod("draw", F.lit(4)) == 0).alias("apart"))
+                      .agg(F.count("*").cast("double").alias("weight")), "examples")
+    examples = assembler.transform(examples)
+    train, kept_apart = examples.where("not apart"), examples.where("apart")
     if train.select("label").distinct().count() < 2:
         return proposals.select("row", "kind", "begin", "end").limit(0)
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, maxMemoryInMB=64).fit(train)
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, maxMemoryInMB=64, weightCol="weight").fit(train)
     score = F.floor(vector_to_array("probability")[1] * 50)
     bins = {r.score: (r.right, r.n) for r in model.transform(kept_apart).groupBy(score.alias("score")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("n")).collect()}
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect()}
     threshold, right, n = 51, 0.0, 0
     for level in sorted(bins, reverse=True):
         right, n = right + bins[level][0], n + bins[level][1]
         if right >= 0.99 * n:
             threshold = level
-    return model.transform(ready.where("label is null")).where(score >= threshold).select("row", "kind", "begin", "end")
+    return model.transform(assembler.transform(ready.where("label is null"))).where(score >= threshold).select("row", "kind", "begin", "end")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -151,8 +152,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     (``n_email``, ``n_ip``, ``n_card``, ``n_phone``), ``base_sha256`` of these
     finds written as ``kind:begin:end``, and ``spans``: all finds, written so.
     Positions count characters; ends are exclusive. Null texts count as empty.
-    The trees learn from at most ``MOST_EXAMPLES`` spans, half of them finds by
-    the rules and half harmless ones, drawn by a hash. Other columns are ignored.
+    The trees learn from all finds by the rules and all harmless spans, but for
+    a quarter that sets the threshold. Other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rules = [_by_rule(F.col("text"), kind) for kind in KINDS]
