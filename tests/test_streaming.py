@@ -13,6 +13,7 @@ from wardlake.schemas import SILVER_SCHEMA
 from wardlake.sources.files import json_scan
 from wardlake.sources.landing import land_run, saved_schema
 from wardlake.streaming import audit, ingest, layers, silver
+from wardlake.streaming.bronze import LISTING_TASKS, bronze_stream, foreach_batch_writer, run_to_completion
 from wardlake.operators.reports import ingest_batch_audit
 
 HOUR = r"year=(\d{4})/month=(\d{2})/day=(\d{2})/hour=(\d{2})"
@@ -175,3 +176,13 @@ def test_stream_and_batch_silver_have_the_same_types(spark, tmp_path):
     for df in (silver.read_stream_silver(spark, str(tmp_path / "silver"), bronze), spark.read.parquet(paths.silver)):
         assert sorted(map(tuple, df.select(names).collect()), key=str) == want
     assert "shoe_size" not in SILVER_SCHEMA.fieldNames()
+
+
+def test_small_files_are_listed_in_few_tasks(spark, tmp_path):
+    spark.createDataFrame([(1,)], "batch_id long").write.json(str(tmp_path / "bronze"))
+    seen, before = [], spark.conf.get(LISTING_TASKS)
+    stream = bronze_stream(spark, str(tmp_path / "bronze"))
+    run_to_completion(foreach_batch_writer(
+        stream, lambda batch, _: seen.append(int(batch.sparkSession.conf.get(LISTING_TASKS))), str(tmp_path / "progress")))
+    assert seen == [2 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(LISTING_TASKS) == before
