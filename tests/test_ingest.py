@@ -6,6 +6,7 @@ and on the whole csv_records table at the smallest scale.
 
 import csv
 import io
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,3 +180,14 @@ def test_one_landed_tree_serves_table_batch_and_stream(spark, tmp_path):
     flagged = batch.where("abnormal_vitals_flag = 1").select("department", "csv_row_number", "heart_rate", "sepsis_risk_category")
     assert flagged.where("heart_rate = 150.5").count() == 1
     assert as_text(silver.read_alerts(spark, alerts), flagged.columns) == as_text(flagged, flagged.columns)
+
+
+def test_a_run_lands_in_few_files_and_replaces_them(spark, tmp_path):
+    """Made-up records that make 40 batches."""
+    records = spark.createDataFrame([("a.csv", 0, "age")] + [("a.csv", k, str(k)) for k in range(1, 1001)],
+                                    "file_name string, record_no long, record string").repartition(4)
+    path, now = tmp_path / "bronze", datetime(2025, 1, 1, tzinfo=timezone.utc)
+    for _ in range(2):
+        landed = jobs.csv_to_bronze(spark, records, str(path), now=now)
+        assert landed.count() == 1000 and landed.select("batch_id").distinct().count() == 40
+        assert len(list(path.rglob("*.json"))) < 20

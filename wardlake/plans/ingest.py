@@ -210,13 +210,14 @@ def csv_to_bronze(spark: SparkSession, records: DataFrame, prefix: str,
                   now: datetime | None = None, first_batch: int = 1) -> DataFrame:
     """Turn raw CSV records into bronze events, land them under ``prefix``, return them as landed.
 
-    Events land as NDJSON batches of 25 under the hourly folder of the run time.
+    Events land as NDJSON, numbered in batches of 25, in one folder of the run under
+    the hourly folder of the run time.
     """
     now = now or datetime.now(timezone.utc)
     # Parsed records are read twice (column types, then events): parse once.
     aligned = ingest.aligned_records(records).persist(StorageLevel.MEMORY_AND_DISK)
     events = csv_events(records, source_name, simulation_type, now, first_batch, aligned)
-    land_run(events, prefix, LANDING_BATCH, now)
+    land_run(events, prefix, LANDING_BATCH, now, first_batch)
     aligned.unpersist()
     return json_scan(spark, prefix, schema=events.drop(LANDING_BATCH).schema)
 

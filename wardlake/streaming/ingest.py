@@ -70,7 +70,7 @@ class IngestBatch:
         kwargs = {"source_name": self.source_name} if self.source_name else {}
         events = csv_events(records, now=now, first_batch=first_batch, **kwargs)
         events = events.persist()
-        land_run(events, self.bronze_prefix, LANDING_BATCH, now)
+        land_run(events, self.bronze_prefix, LANDING_BATCH, now, first_batch)
         summary = events.agg(
             F.min(LANDING_BATCH).alias("first_batch"),
             (F.max(LANDING_BATCH) - F.min(LANDING_BATCH) + 1).alias("batches"),
