@@ -10,7 +10,7 @@ from wardlake.operators.gold import gold_metrics
 from wardlake.operators.silver import bronze_to_silver
 from wardlake.plans.tables import bronze_events, silver_rows
 from wardlake.schemas import SILVER_SCHEMA
-from wardlake.sources.files import json_scan
+from wardlake.sources.files import json_scan, write_ndjson
 from wardlake.sources.landing import land_run, saved_schema
 from wardlake.streaming import audit, ingest, layers, silver
 from wardlake.streaming.bronze import LISTING_TASKS, bronze_stream, foreach_batch_writer, run_to_completion
@@ -186,3 +186,13 @@ def test_small_files_are_listed_in_few_tasks(spark, tmp_path):
         stream, lambda batch, _: seen.append(int(batch.sparkSession.conf.get(LISTING_TASKS))), str(tmp_path / "progress")))
     assert seen == [2 * spark.sparkContext.defaultParallelism]
     assert spark.conf.get(LISTING_TASKS) == before
+
+
+def test_a_stream_keeps_its_settings_while_another_session_is_active(spark, tmp_path):
+    spark.createDataFrame([(1,)], "batch_id long").write.json(str(tmp_path / "bronze"))
+    seen, stream = [], bronze_stream(spark, str(tmp_path / "bronze"))
+    writer = foreach_batch_writer(stream, lambda batch, _: seen.append(int(batch.sparkSession.conf.get(LISTING_TASKS))), str(tmp_path / "progress"))
+    spark.newSession().createDataFrame([(1,)], "n long")  # makes its session the active one
+    run_to_completion(writer, spark)
+    spark.createDataFrame([(1,)], "n long")
+    assert seen == [2 * spark.sparkContext.defaultParallelism]

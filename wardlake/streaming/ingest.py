@@ -87,4 +87,4 @@ def ingest_new_records(spark: SparkSession, records_path: str, bronze_prefix: st
     reader = spark.readStream.schema(CSV_RECORDS_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return run_to_completion(foreach_batch_writer(reader.parquet(records_path), IngestBatch(bronze_prefix, ledger_path), checkpoint))
+    return run_to_completion(foreach_batch_writer(reader.parquet(records_path), IngestBatch(bronze_prefix, ledger_path), checkpoint), spark)
