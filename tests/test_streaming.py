@@ -196,3 +196,16 @@ def test_a_stream_keeps_its_settings_while_another_session_is_active(spark, tmp_
     run_to_completion(writer, spark)
     spark.createDataFrame([(1,)], "n long")
     assert seen == [2 * spark.sparkContext.defaultParallelism]
+
+
+def _files_per_folder(path):
+    return {str(folder.relative_to(path)): len(list(folder.glob("*.parquet"))) for folder in path.rglob("*=*") if list(folder.glob("*.parquet"))}
+
+
+def test_a_micro_batch_leaves_one_state_and_gold_file_a_date(spark, tmp_path):
+    paths = layers.RefreshPaths(str(tmp_path / "silver"), str(tmp_path / "gold"))
+    handler, events = layers.LayerRefresh(paths), bronze_events(spark, data_dir("sf0.01")).drop("landing_file")
+    for number in (0, 1):
+        handler(events.where(F.col("batch_id") % 2 == number), number)
+    for table in (paths.state, paths.gold):
+        assert set(_files_per_folder(Path(table)).values()) == {1}
