@@ -209,3 +209,9 @@ def test_a_micro_batch_leaves_one_state_and_gold_file_a_date(spark, tmp_path):
         handler(events.where(F.col("batch_id") % 2 == number), number)
     for table in (paths.state, paths.gold):
         assert set(_files_per_folder(Path(table)).values()) == {1}
+
+
+def test_a_micro_batch_adds_one_small_silver_file_to_a_folder(spark, tmp_path):
+    write_ndjson(bronze_events(spark, data_dir("sf0.01")).drop("landing_file"), str(tmp_path / "bronze"))
+    silver.append_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"), str(tmp_path / "progress"))
+    assert set(_files_per_folder(tmp_path / "silver").values()) == {1}
