@@ -215,3 +215,17 @@ def test_a_micro_batch_adds_one_small_silver_file_to_a_folder(spark, tmp_path):
     write_ndjson(bronze_events(spark, data_dir("sf0.01")).drop("landing_file"), str(tmp_path / "bronze"))
     silver.append_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"), str(tmp_path / "progress"))
     assert set(_files_per_folder(tmp_path / "silver").values()) == {1}
+
+
+def test_audit_parts_of_a_micro_batch_are_shuffled_once(spark, tmp_path):
+    # Made-up events of one landing file.
+    events = spark.createDataFrame([(1, "2025-01-01T00:00:00Z", "a.json")] * 3, f"batch_id bigint, ingestion_time string, {audit.SOURCE_FILE} string")
+    group = "audit-parts-of-one-micro-batch"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        audit.AuditParts(str(tmp_path / "parts"))(events, 0)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 2  # the counts by task, then their sums with the write
+    assert [row.events for row in spark.read.parquet(str(tmp_path / "parts")).collect()] == [3]
